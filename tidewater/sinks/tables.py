@@ -123,8 +123,10 @@ def append_table(df: DataFrame, spark: SparkSession, table: str) -> int:
     Empty input adds nothing.
     """
     seen = Observation("append")
-    rows = conform(df, spark, table).observe(seen, F.count(F.lit(1)).alias("rows"))
-    _balanced(rows, _partition_columns(spark, table)).write.insertInto(table)
+    # Observe above the rebalance: adaptive execution may replace an empty
+    # shuffle below it, which would drop an observation placed there.
+    rows = _balanced(conform(df, spark, table), _partition_columns(spark, table))
+    rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.insertInto(table)
     return int(seen.get.get("rows", 0))
 
 
