@@ -184,5 +184,8 @@ def recent_live_metrics(messages: DataFrame, now, window: str = "1 hour") -> Dat
     valid = checked.where(F.col("reason").isNull())
     flat = flatten(valid, F.current_timestamp(), keep=("message_id",))
     since = F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {window}")
-    recent = flat.where(F.col("event_timestamp") > since).dropDuplicates(["message_id"])
+    # Copies of a message are identical, so their flat rows are too: a
+    # distinct over id and flat columns removes them with a hash aggregate
+    # that combines partially before the shuffle.
+    recent = flat.where(F.col("event_timestamp") > since).distinct()
     return recent_event_metrics(recent, now, window)

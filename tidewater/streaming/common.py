@@ -17,10 +17,11 @@ def dedup_messages(messages: DataFrame, id_col: str = "message_id", time_col: st
     redelivered later than ``delay`` are not caught, and messages published
     more than ``delay`` behind the newest one seen are dropped as late:
     choose ``delay`` above the broker's redelivery window. On a batch
-    DataFrame this is a plain ``dropDuplicates``.
+    DataFrame it drops rows equal in everything but the publish time.
     """
     if not messages.isStreaming:
-        return messages.dropDuplicates([id_col])
+        # Copies are the same message again: one row per id and payload.
+        return messages.dropDuplicates([c for c in messages.columns if c != time_col])
     return messages.withWatermark(time_col, delay).dropDuplicatesWithinWatermark([id_col])
 
 
