@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import json as J
 from tidewater.functions.parsing import iso_timestamp
+from tidewater.functions.rows import select_where
 
 TOP_TEXT_FIELDS = ("event_id", "event_type", "user_id", "session_id", "event_timestamp",
                    "data_source", "schema_version")
@@ -53,12 +54,38 @@ def payload_text(payload: Column) -> Column:
     return payload.cast("string")
 
 
-def rejection_reason(payload: Column) -> Column:
-    """NULL for a valid message, else the first rule it breaks.
+def check_messages(messages: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Add ``_event`` (the parsed payload, VARIANT) and ``reason`` (NULL if valid).
 
-    ``invalid_utf8``, ``invalid_json``, ``not_object``, ``bad_properties``,
-    ``wrong_type``.
+    ``reason`` is the first rule a message breaks: ``invalid_utf8``,
+    ``invalid_json``, ``not_object``, ``bad_properties``, ``wrong_type``.
+    The payload is parsed once per row: the parse and its type name are
+    computed in projections of their own, which the optimizer keeps apart
+    because the verdict refers to them many times.
     """
+    text = payload_text(F.col(payload_col))
+    parsed = messages.select("*", F.is_valid_utf8(text).alias("_utf8"), J.ends_as_object(text).alias("_closed"),
+                             J.parse_json(text).alias("_event"))
+    typed_kind = parsed.withColumn("_kind", J.variant_type(F.col("_event")))
+    v, kind = F.col("_event"), F.col("_kind")
+    obj = kind.startswith("OBJECT")
+    typed = F.lit(True)
+    for name in TOP_TEXT_FIELDS:
+        typed = typed & J.is_text_or_null(v, f"$.{name}")
+    for name in PROPERTY_TEXT_FIELDS:
+        typed = typed & J.is_text_or_null(v, f"$.properties.{name}")
+    for name in PROPERTY_NUMBER_FIELDS:
+        typed = typed & J.is_number_or_null(v, f"$.properties.{name}")
+    reason = (F.when(~F.col("_utf8"), F.lit("invalid_utf8"))
+              .when(v.isNull() | (obj & ~F.col("_closed")), F.lit("invalid_json"))
+              .when(~obj, F.lit("not_object"))
+              .when(~J.is_object_or_absent(v, "$.properties"), F.lit("bad_properties"))
+              .when(~typed, F.lit("wrong_type")))
+    return typed_kind.withColumn("reason", reason).drop("_utf8", "_closed", "_kind")
+
+
+def rejection_reason(payload: Column) -> Column:
+    """The verdict of ``check_messages`` as a single expression, for one-off use."""
     text = payload_text(payload)
     v = J.parse_json(text)
     obj = J.is_object(v)
@@ -77,15 +104,13 @@ def rejection_reason(payload: Column) -> Column:
 
 
 def with_validation(messages: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Add ``_event`` (the parsed object, VARIANT) and ``reason`` (NULL if valid)."""
-    payload = F.col(payload_col)
-    return (messages.withColumn("reason", rejection_reason(payload))
-            .withColumn("_event", F.when(F.col("reason").isNull(), J.parse_json(payload_text(payload)))))
+    """``check_messages`` with ``_event`` set only for valid messages."""
+    checked = check_messages(messages, payload_col)
+    return checked.withColumn("_event", F.when(F.col("reason").isNull(), F.col("_event")))
 
 
-def flatten(valid: DataFrame, processed_at: Column, event_col: str = "_event",
-            keep: tuple[str, ...] = ()) -> DataFrame:
-    """Fifteen flat columns from parsed valid messages (after any ``keep`` columns)."""
+def flat_columns(processed_at: Column, event_col: str = "_event") -> list[Column]:
+    """Expressions of the fifteen flat columns over a parsed valid message."""
     v = F.col(event_col)
     qty_absent = J.is_absent(v, "$.properties.quantity")
     cols = {
@@ -106,19 +131,30 @@ def flatten(valid: DataFrame, processed_at: Column, event_col: str = "_event",
         "page_url": J.get(v, "$.properties.page_url", "string"),
         "referrer": J.get(v, "$.properties.referrer", "string"),
     }
-    return valid.select(*keep, *[cols[c].alias(c) for c in FLAT_NAMES])
+    return [cols[c].alias(c) for c in FLAT_NAMES]
+
+
+def flatten(checked: DataFrame, processed_at: Column, event_col: str = "_event",
+            keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fifteen flat columns (after any ``keep`` columns) of the valid checked messages."""
+    cols = [F.col(c) for c in keep] + flat_columns(processed_at, event_col)
+    return select_where(checked, F.col("reason").isNull(), cols)
 
 
-def valid_events(messages: DataFrame, processed_at: Column) -> DataFrame:
+def valid_events(messages: DataFrame, processed_at: Column, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flat rows of the valid messages (no deduplication)."""
-    checked = with_validation(messages)
-    return flatten(checked.where(F.col("reason").isNull()), processed_at)
+    return flatten(check_messages(messages), processed_at, keep=keep)
+
+
+def rejects(checked: DataFrame) -> DataFrame:
+    """``message_id, payload, reason`` of the rejected checked messages."""
+    return select_where(checked, F.col("reason").isNotNull(),
+                        [F.col("message_id"), F.col("payload"), F.col("reason")])
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
     """``message_id, payload, reason`` of rejected messages."""
-    checked = messages.withColumn("reason", rejection_reason(F.col("payload")))
-    return checked.where(F.col("reason").isNotNull()).select("message_id", "payload", "reason")
+    return rejects(check_messages(messages))
 
 
 def to_json_lines(flat: DataFrame) -> DataFrame:
@@ -141,10 +177,11 @@ def archive_lines_to_history(lines: DataFrame, day: str, load_id: int, line_col:
     Lines that are not one JSON object are left out. ``event_date`` is the
     archive day (the processing date), not the event's own date.
     """
-    v = J.json_object(F.col(line_col))
-    parsed = lines.withColumn("_line", v).where(F.col("_line").isNotNull())
+    parsed = lines.select("*", J.parse_json(F.col(line_col)).alias("_line"),
+                          J.ends_as_object(F.col(line_col)).alias("_closed"))
+    parsed = parsed.withColumn("_kind", J.variant_type(F.col("_line")))
     e = F.col("_line")
-    return parsed.select(
+    cols = [
         J.get(e, "$.event_id", "string").alias("event_id"),
         J.get(e, "$.event_type", "string").alias("event_type"),
         J.get(e, "$.user_id", "string").alias("user_id"),
@@ -160,7 +197,9 @@ def archive_lines_to_history(lines: DataFrame, day: str, load_id: int, line_col:
         F.lit(day).cast("date").alias("event_date"),
         F.lit(load_id).cast("bigint").alias("load_id"),
         *([F.col("file_name")] if "file_name" in lines.columns else []),
-    )
+    ]
+    is_object = F.col("_kind").startswith("OBJECT") & F.col("_closed")
+    return select_where(parsed, is_object, cols)
 
 
 def recent_event_metrics(flat: DataFrame, now, window: str = "1 hour") -> DataFrame:
@@ -180,9 +219,7 @@ def recent_live_metrics(messages: DataFrame, now, window: str = "1 hour") -> Dat
     and only then deduplicated by ``message_id``, so the shuffle carries
     just the recent events.
     """
-    checked = with_validation(messages)
-    valid = checked.where(F.col("reason").isNull())
-    flat = flatten(valid, F.current_timestamp(), keep=("message_id",))
+    flat = valid_events(messages, F.current_timestamp(), keep=("message_id",))
     since = F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {window}")
     # Copies of a message are identical, so their flat rows are too: a
     # distinct over id and flat columns removes them with a hash aggregate

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import json as J
 from tidewater.functions.parsing import observation_time
+from tidewater.functions.rows import select_where
 
 OBSERVATION_COLUMNS = (
     ("response_id", "bigint"), ("location_id", "bigint"), ("temperature", "double"),
@@ -23,34 +24,50 @@ OBSERVATION_COLUMNS = (
 
 
 def with_observation(responses: DataFrame) -> DataFrame:
-    """Add the extracted fields and ``reason`` (NULL when accepted)."""
-    body = J.json_object(F.col("body"))
+    """Add the extracted fields and ``reason`` (NULL when accepted).
+
+    The body is parsed once per row, in a projection of its own.
+    """
+    parsed = responses.select("*", J.parse_json(F.col("body")).alias("_body"),
+                              J.ends_as_object(F.col("body")).alias("_closed"))
+    parsed = parsed.withColumn("_kind", J.variant_type(F.col("_body")))
+    body = F.col("_body")
     cw = "$.current_weather"
     numeric_temp = J.is_number_or_null(body, f"{cw}.temperature") & ~J.is_absent(body, f"{cw}.temperature")
     numeric_wind = J.is_number_or_null(body, f"{cw}.windspeed") & ~J.is_absent(body, f"{cw}.windspeed")
     temperature = F.when(numeric_temp, J.get(body, f"{cw}.temperature", "double"))
     windspeed = F.when(numeric_wind, J.get(body, f"{cw}.windspeed", "double"))
     time_text = F.when(J.field_type(body, f"{cw}.time") == "STRING", J.get(body, f"{cw}.time", "string"))
-    recorded_at = observation_time(time_text)
-    complete = (J.field_type(body, cw).startswith("OBJECT") & temperature.isNotNull()
-                & windspeed.isNotNull() & recorded_at.isNotNull())
+    fields = parsed.select("*", temperature.alias("temperature"), windspeed.alias("windspeed"),
+                           observation_time(time_text).alias("recorded_at"),
+                           J.field_type(body, cw).startswith("OBJECT").alias("_has_current"))
+    is_object = F.col("_kind").startswith("OBJECT") & F.col("_closed")
+    complete = (F.col("_has_current") & F.col("temperature").isNotNull() & F.col("windspeed").isNotNull()
+                & F.col("recorded_at").isNotNull())
     reason = (F.when(~F.col("http_status").between(200, 299) | F.col("http_status").isNull(), F.lit("http_error"))
-              .when(body.isNull(), F.lit("bad_body"))
+              .when(F.col("_body").isNull() | ~is_object, F.lit("bad_body"))
               .when(~complete, F.lit("missing_field")))
-    return responses.select("*", temperature.alias("temperature"), windspeed.alias("windspeed"),
-                            recorded_at.alias("recorded_at"), reason.alias("reason"))
+    return fields.withColumn("reason", reason).drop("_body", "_closed", "_kind", "_has_current")
+
+
+def extract_observations_from(checked: DataFrame) -> DataFrame:
+    """Observations of responses already passed through ``with_observation``."""
+    return select_where(checked, F.col("reason").isNull(), [F.col(c) for c, _ in OBSERVATION_COLUMNS])
+
+
+def rejections_from(checked: DataFrame) -> DataFrame:
+    """``response_id, reason`` of responses already passed through ``with_observation``."""
+    return select_where(checked, F.col("reason").isNotNull(), [F.col("response_id"), F.col("reason")])
 
 
 def extract_observations(responses: DataFrame) -> DataFrame:
     """Accepted responses as observations; repeated observation times stay."""
-    checked = with_observation(responses)
-    return checked.where(F.col("reason").isNull()).select(*[c for c, _ in OBSERVATION_COLUMNS])
+    return extract_observations_from(with_observation(responses))
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """``response_id, reason`` of each response that gives no observation."""
-    checked = with_observation(responses)
-    return checked.where(F.col("reason").isNotNull()).select("response_id", "reason")
+    return rejections_from(with_observation(responses))
 
 
 def require_fields(df: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame]:

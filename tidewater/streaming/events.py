@@ -61,24 +61,22 @@ def start_fan_out(messages: DataFrame, live_root: str, archive_root: str, dead_r
                   dedup_delay: str = "1 hour") -> StreamingQuery:
     """Parse once, then write the live table, the archive and the dead letters.
 
-    The validated batch is persisted so the three writes read it once, and
-    its processing time is one literal, so live and archive rows agree. The
+    The flat valid rows are persisted so live table and archive are written
+    from one parse, and the batch's processing time is one literal, so live
+    and archive rows agree; the rejects take one more pass over the batch. The
     writes are not atomic together; each replaces its own batch folder, so a
     retried batch makes every sink whole again.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = ev.with_validation(batch).persist()
+        checked = ev.check_messages(batch)
+        flat = ev.flatten(checked, F.lit(batch_time())).persist()
         try:
-            flat = ev.flatten(checked.where(F.col("reason").isNull()), F.lit(batch_time()))
-            flat = flat.persist()
             write_batch(flat, live_root, batch_id, "parquet")
             write_batch(archive_frame(flat), archive_root, batch_id, "json", ("archive_date",), ARCHIVE_OPTIONS)
-            rejects = checked.where(F.col("reason").isNotNull()).select("message_id", "payload", "reason")
-            write_batch(rejects, dead_root, batch_id, "parquet")
-            flat.unpersist()
+            write_batch(ev.rejects(checked), dead_root, batch_id, "parquet")
         finally:
-            checked.unpersist()
+            flat.unpersist()
 
     deduped = dedup_messages(messages, delay=dedup_delay)
     writer = deduped.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)

@@ -62,10 +62,8 @@ def start_weather_ingest(responses: DataFrame, snapshot_root: str, rejected_root
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = weather.with_observation(batch).persist()
         try:
-            ok = checked.where(F.col("reason").isNull()).select(*[c for c, _ in weather.OBSERVATION_COLUMNS])
-            write_batch(ok, snapshot_root, batch_id)
-            bad = checked.where(F.col("reason").isNotNull()).select("response_id", "reason")
-            write_batch(bad, rejected_root, batch_id)
+            write_batch(weather.extract_observations_from(checked), snapshot_root, batch_id)
+            write_batch(weather.rejections_from(checked), rejected_root, batch_id)
         finally:
             checked.unpersist()
 
