@@ -55,21 +55,31 @@ def is_absent(value: Column, path: str) -> Column:
     return field(value, path).isNull()
 
 
+def _type_or_absent(value: Column, path: str) -> Column:
+    """Type name at a path, ``ABSENT`` when the key is missing.
+
+    Each check below uses it exactly once, so the type is computed once.
+    """
+    return F.coalesce(field_type(value, path), F.lit("ABSENT"))
+
+
 def is_text_or_null(value: Column, path: str) -> Column:
     """Absent, JSON null, or a JSON string."""
-    t = field_type(value, path)
-    return t.isNull() | t.isin("STRING", "VOID")
+    return _type_or_absent(value, path).isin("ABSENT", "STRING", "VOID")
 
 
 def is_number_or_null(value: Column, path: str) -> Column:
     """Absent, JSON null, or a JSON number."""
-    t = field_type(value, path)
-    return t.isNull() | t.isin("VOID", *_NUMBER_TYPES) | t.startswith("DECIMAL")
+    return _type_or_absent(value, path).rlike(r"^(ABSENT|VOID|" + "|".join(_NUMBER_TYPES) + r"|DECIMAL\(.*)$")
+
+
+def is_number(value: Column, path: str) -> Column:
+    """A JSON number (not absent, not null)."""
+    return _type_or_absent(value, path).rlike(r"^(" + "|".join(_NUMBER_TYPES) + r"|DECIMAL\(.*)$")
 
 
 def is_object_or_absent(value: Column, path: str) -> Column:
-    t = field_type(value, path)
-    return t.isNull() | t.startswith("OBJECT")
+    return _type_or_absent(value, path).rlike(r"^(ABSENT|OBJECT<.*)$")
 
 
 def get(value: Column, path: str, type_name: str) -> Column:

@@ -33,8 +33,8 @@ def with_observation(responses: DataFrame) -> DataFrame:
     parsed = parsed.withColumn("_kind", J.variant_type(F.col("_body")))
     body = F.col("_body")
     cw = "$.current_weather"
-    numeric_temp = J.is_number_or_null(body, f"{cw}.temperature") & ~J.is_absent(body, f"{cw}.temperature")
-    numeric_wind = J.is_number_or_null(body, f"{cw}.windspeed") & ~J.is_absent(body, f"{cw}.windspeed")
+    numeric_temp = J.is_number(body, f"{cw}.temperature")
+    numeric_wind = J.is_number(body, f"{cw}.windspeed")
     temperature = F.when(numeric_temp, J.get(body, f"{cw}.temperature", "double"))
     windspeed = F.when(numeric_wind, J.get(body, f"{cw}.windspeed", "double"))
     time_text = F.when(J.field_type(body, f"{cw}.time") == "STRING", J.get(body, f"{cw}.time", "string"))
