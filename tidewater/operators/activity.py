@@ -22,6 +22,11 @@ def distinct_with_null(col: str) -> Column:
     return F.count_distinct(F.struct(F.col(col)))
 
 
+def distinct_counts(df: DataFrame, cols: list[str] | tuple[str, ...] = ("user_id", "session_id")) -> DataFrame:
+    """One row: ``unique_<col>`` per column, where NULL counts as one value."""
+    return df.agg(*[distinct_with_null(c).alias(f"unique_{c}") for c in cols])
+
+
 def event_type_counts(events: DataFrame) -> DataFrame:
     """``event_type, count``, most frequent first, ties by type."""
     return (events.groupBy("event_type").agg(F.count(F.lit(1)).alias("count"))
@@ -100,6 +105,29 @@ def activity_report(events: DataFrame) -> DataFrame:
     )
 
 
+def activity_statistics(events: DataFrame, k: int = 10) -> dict[str, DataFrame]:
+    """The activity report as named DataFrames, each computed when it is used."""
+    per_user = events_per_user(events)
+    per_session = events_per_session(events)
+    return {
+        "row_count": row_count(events),
+        "distinct_counts": distinct_counts(events),
+        "event_type_counts": event_type_counts(events),
+        "daily_event_counts": daily_event_counts(events),
+        "events_per_user": per_user,
+        "user_activity_summary": user_activity_summary(per_user),
+        "top_users": top_users(events, k),
+        "events_per_session": per_session,
+        "session_summary": session_summary(per_session),
+        "top_sessions": top_sessions(events, k),
+    }
+
+
+def trailing_interval(df: DataFrame, ts_col: str, interval: str, now) -> DataFrame:
+    """Rows with ``ts > now - interval``: strict, and with no upper bound."""
+    return df.where(F.col(ts_col) > F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {interval}"))
+
+
 def preview(df: DataFrame, n: int = 10, order_by: list[Column] | None = None) -> DataFrame:
     """The first n rows in the given order (any n rows without one)."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import json as J
 from tidewater.functions.parsing import iso_timestamp
 from tidewater.functions.rows import select_where
+from tidewater.operators.activity import trailing_interval
 
 TOP_TEXT_FIELDS = ("event_id", "event_type", "user_id", "session_id", "event_timestamp",
                    "data_source", "schema_version")
@@ -205,8 +206,7 @@ def archive_lines_to_history(lines: DataFrame, day: str, load_id: int, line_col:
 def recent_event_metrics(flat: DataFrame, now, window: str = "1 hour") -> DataFrame:
     """Per event type over events after ``now - window`` (strict, no upper bound):
     count and average non-NULL price, most frequent first."""
-    since = F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {window}")
-    recent = flat.where(F.col("event_timestamp") > since)
+    recent = trailing_interval(flat, "event_timestamp", window, now)
     return (recent.groupBy("event_type").agg(F.count(F.lit(1)).alias("event_count"),
                                              F.avg("price").alias("avg_price"))
             .orderBy(F.col("event_count").desc(), F.col("event_type").asc_nulls_first()))
@@ -220,9 +220,8 @@ def recent_live_metrics(messages: DataFrame, now, window: str = "1 hour") -> Dat
     just the recent events.
     """
     flat = valid_events(messages, F.current_timestamp(), keep=("message_id",))
-    since = F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {window}")
     # Copies of a message are identical, so their flat rows are too: a
     # distinct over id and flat columns removes them with a hash aggregate
     # that combines partially before the shuffle.
-    recent = flat.where(F.col("event_timestamp") > since).distinct()
+    recent = trailing_interval(flat, "event_timestamp", window, now).distinct()
     return recent_event_metrics(recent, now, window)
