@@ -155,3 +155,15 @@ def test_recent_event_metrics_against_rules(spark, sf001):
     want.sort(key=lambda t: (-t[1], t[0] is not None, t[0] or ""))
     got = jobs.recent_event_metrics(spark, sf001).collect()
     assert normalise(got, ordered=True) == normalise(want, ordered=True)
+
+
+def test_reconcile_counts_multiset_differences(spark):
+    # Made-up flat rows: one repeated on the left, one changed on the right.
+    cols = ", ".join(f"{c} {t}" for c, t in ev.FLAT_COLUMNS)
+    base = ("e1", "view", "u1", "s1", dt.datetime(2024, 3, 1, 0, 0, 0, 123456), dt.datetime(2024, 3, 1, 1),
+            "web", "2.1", "p", 1.5, 1, "DE", "mobile", "/p", None)
+    other = base[:9] + (2.5,) + base[10:]
+    left = spark.createDataFrame([base, base, other], cols)
+    right = spark.createDataFrame([base, base[:4] + (dt.datetime(2024, 3, 1, 0, 0, 0, 123457),) + base[5:]], cols)
+    r = ev.reconcile(left, right).collect()[0]
+    assert (r.live_rows, r.archive_rows, r.only_in_live, r.only_in_archive) == (3, 2, 2, 1)

@@ -283,25 +283,7 @@ def live_archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     root = _fan_out(spark, data_dir)
     live = event_streams.read_live(spark, f"{root}/live")
     archive = event_streams.read_archive(spark, f"{root}/archive").select(*events.FLAT_NAMES)
-    return events_reconciliation(live, archive)
-
-
-def events_reconciliation(live: DataFrame, archive: DataFrame) -> DataFrame:
-    """Row counts and multiset differences of two flat-event tables.
-
-    Both sides are counted per distinct row in one grouping, so the
-    comparison is one shuffle and no join.
-    """
-    cols = list(events.FLAT_NAMES)
-    tagged = (live.select(*cols, F.lit(1).alias("l"), F.lit(0).alias("a"))
-              .unionByName(archive.select(*cols, F.lit(0).alias("l"), F.lit(1).alias("a"))))
-    per_row = tagged.groupBy(*cols).agg(F.sum("l").alias("l"), F.sum("a").alias("a"))
-    return per_row.agg(
-        F.coalesce(F.sum("l"), F.lit(0)).cast("bigint").alias("live_rows"),
-        F.coalesce(F.sum("a"), F.lit(0)).cast("bigint").alias("archive_rows"),
-        F.coalesce(F.sum(F.greatest(F.col("l") - F.col("a"), F.lit(0))), F.lit(0)).cast("bigint").alias("only_in_live"),
-        F.coalesce(F.sum(F.greatest(F.col("a") - F.col("l"), F.lit(0))), F.lit(0)).cast("bigint").alias("only_in_archive"),
-    )
+    return events.reconcile(live, archive)
 
 
 def recent_event_metrics(spark: SparkSession, data_dir: str,

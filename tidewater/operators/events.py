@@ -225,3 +225,27 @@ def recent_live_metrics(messages: DataFrame, now, window: str = "1 hour") -> Dat
     # that combines partially before the shuffle.
     recent = trailing_interval(flat, "event_timestamp", window, now).distinct()
     return recent_event_metrics(recent, now, window)
+
+
+def row_digest(cols: list[str] | tuple[str, ...]) -> Column:
+    """SHA-256 of a row's values in fixed order, NULLs and microseconds kept."""
+    opts = {"ignoreNullFields": "false", "timestampFormat": JSON_TIMESTAMP_FORMAT}
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), opts), 256)
+
+
+def reconcile(live: DataFrame, archive: DataFrame, cols: tuple[str, ...] = FLAT_NAMES) -> DataFrame:
+    """Row counts and multiset differences of two flat-event tables.
+
+    Each row is reduced to a digest of its values, and both sides are
+    counted per digest in one grouping: one shuffle of 32-byte keys instead
+    of whole rows, and no join.
+    """
+    tagged = (live.select(row_digest(cols).alias("d"), F.lit(1).alias("l"), F.lit(0).alias("a"))
+              .unionByName(archive.select(row_digest(cols).alias("d"), F.lit(0).alias("l"), F.lit(1).alias("a"))))
+    per_row = tagged.groupBy("d").agg(F.sum("l").alias("l"), F.sum("a").alias("a"))
+    return per_row.agg(
+        F.coalesce(F.sum("l"), F.lit(0)).cast("bigint").alias("live_rows"),
+        F.coalesce(F.sum("a"), F.lit(0)).cast("bigint").alias("archive_rows"),
+        F.coalesce(F.sum(F.greatest(F.col("l") - F.col("a"), F.lit(0))), F.lit(0)).cast("bigint").alias("only_in_live"),
+        F.coalesce(F.sum(F.greatest(F.col("a") - F.col("l"), F.lit(0))), F.lit(0)).cast("bigint").alias("only_in_archive"),
+    )
