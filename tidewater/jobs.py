@@ -198,6 +198,12 @@ def approx_events_per_user_percentiles(spark: SparkSession, data_dir: str) -> Da
     return activity.approx_events_per_user_percentiles(_history(spark, data_dir))
 
 
+def session_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session: events, first and last event time and span in seconds."""
+    use_utc(spark)
+    return activity.session_durations(_history(spark, data_dir))
+
+
 def event_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return history.load_history(_history(spark, data_dir))
@@ -277,6 +283,12 @@ def event_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/data").select("message_id", "payload", "reason")
 
 
+def dead_letter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages per publish day and reason."""
+    use_utc(spark)
+    return events.dead_letter_counts(landed_table(spark, data_dir, "site_events"))
+
+
 def live_archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a fan-out run, compare the live table with the archive read back."""
     use_utc(spark)
@@ -341,6 +353,12 @@ def weather_rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.rejected_responses(landed_table(spark, data_dir, "weather_responses"))
 
 
+def weather_latest_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest accepted observation of each location."""
+    use_utc(spark)
+    return weather.latest_by_location(weather.extract_observations(landed_table(spark, data_dir, "weather_responses")))
+
+
 def weather_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed responses into the snapshot history; returns the history."""
     use_utc(spark)

@@ -128,6 +128,19 @@ def trailing_interval(df: DataFrame, ts_col: str, interval: str, now) -> DataFra
     return df.where(F.col(ts_col) > F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {interval}"))
 
 
+def session_durations(events: DataFrame) -> DataFrame:
+    """Per supplied session id: events, first and last event time, and the span in seconds.
+
+    NULL times are skipped; a session without any time has NULL span.
+    """
+    agg = events.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.min("event_timestamp").alias("first_event"),
+        F.max("event_timestamp").alias("last_event"))
+    span = F.unix_micros(F.col("last_event")) - F.unix_micros(F.col("first_event"))
+    return agg.withColumn("duration_seconds", span / F.lit(1_000_000.0))
+
+
 def preview(df: DataFrame, n: int = 10, order_by: list[Column] | None = None) -> DataFrame:
     """The first n rows in the given order (any n rows without one)."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)
@@ -200,6 +213,11 @@ SELECT (SELECT COUNT(*) FROM event_history) AS total_events,
        (SELECT MAX(events_in_session) FROM s) AS max_events_per_session,
        (SELECT MIN(events_in_session) FROM s) AS min_events_per_session
 """
+SESSION_DURATIONS_SQL = """
+SELECT session_id, COUNT(*) AS events, MIN(event_timestamp) AS first_event, MAX(event_timestamp) AS last_event,
+       (epoch_us(MAX(event_timestamp)) - epoch_us(MIN(event_timestamp))) / 1000000.0 AS duration_seconds
+FROM event_history GROUP BY session_id
+"""
 LATE_EVENT_COUNTS_SQL = """
 SELECT event_date, COUNT(*) AS total_events,
        COUNT(*) FILTER (WHERE CAST(timezone('UTC', event_timestamp) AS DATE) < event_date) AS late_events,

@@ -249,3 +249,12 @@ def reconcile(live: DataFrame, archive: DataFrame, cols: tuple[str, ...] = FLAT_
         F.coalesce(F.sum(F.greatest(F.col("l") - F.col("a"), F.lit(0))), F.lit(0)).cast("bigint").alias("only_in_live"),
         F.coalesce(F.sum(F.greatest(F.col("a") - F.col("l"), F.lit(0))), F.lit(0)).cast("bigint").alias("only_in_archive"),
     )
+
+
+def dead_letter_counts(messages: DataFrame) -> DataFrame:
+    """Rejected distinct messages per publish day and reason, for monitoring the dead-letter store."""
+    checked = check_messages(messages.select("message_id", "publish_time", "payload"))
+    rejected = select_where(checked, F.col("reason").isNotNull(),
+                            [F.col("message_id"), F.to_date("publish_time").alias("publish_date"), F.col("reason")])
+    return (rejected.groupBy("publish_date", "reason").agg(F.count_distinct("message_id").alias("messages"))
+            .orderBy("publish_date", "reason"))

@@ -76,3 +76,14 @@ def require_fields(df: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame
     for c in cols:
         complete = complete & F.col(c).isNotNull()
     return df.where(complete), df.where(~complete)
+
+
+def latest_by_location(observations: DataFrame) -> DataFrame:
+    """The latest observation of each location (by observation time, then fetch, then id).
+
+    One grouped aggregate: each task keeps its latest row per location
+    before the shuffle, so a busy location costs one row per task.
+    """
+    order = F.struct("recorded_at", "fetched_at", "response_id")
+    latest = observations.groupBy("location_id").agg(F.max_by(F.struct(*[c for c, _ in OBSERVATION_COLUMNS]), order).alias("o"))
+    return latest.select(*[F.col(f"o.{c}").alias(c) for c, _ in OBSERVATION_COLUMNS])
