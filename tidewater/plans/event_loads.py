@@ -12,7 +12,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.operators import events as ev
 from tidewater.sinks.tables import (
@@ -45,8 +44,7 @@ def load_event_day(spark: SparkSession, lines: DataFrame, table: str, day: str,
     if mode == "append":
         added = append_table(rows, spark, table)
     elif mode == "replace":
-        overwrite_partitions(rows, spark, table)
-        added = spark.table(table).where(F.col("load_id") == load_id).count()
+        added = overwrite_partitions(rows, spark, table)
     else:
         raise ValueError(f"unknown load mode {mode!r}")
     log.info("loaded %d rows for %s; %s now holds %d rows", added, day, table, table_row_count(spark, table))

@@ -104,16 +104,19 @@ def overwrite_table(df: DataFrame, spark: SparkSession, table: str) -> None:
         rows.write.insertInto(table, overwrite=True)
 
 
-def overwrite_partitions(df: DataFrame, spark: SparkSession, table: str) -> None:
+def overwrite_partitions(df: DataFrame, spark: SparkSession, table: str) -> int:
     """Replace only the partitions present in ``df``; other partitions stay.
 
-    The write option for dynamic overwrite is ignored by ``insertInto`` on
-    catalog tables, which would wipe the other partitions; the session
-    setting is what takes effect, so it is set around the write.
+    Returns the rows written, observed during the write. The write option
+    for dynamic overwrite is ignored by ``insertInto`` on catalog tables,
+    which would wipe the other partitions; the session setting is what
+    takes effect, so it is set around the write.
     """
+    seen = Observation("overwrite_partitions")
     rows = _balanced(conform(df, spark, table), _partition_columns(spark, table))
     with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        rows.write.insertInto(table, overwrite=True)
+        rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.insertInto(table, overwrite=True)
+    return int(seen.get.get("rows", 0))
 
 
 def append_table(df: DataFrame, spark: SparkSession, table: str) -> int:

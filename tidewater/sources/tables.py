@@ -11,13 +11,15 @@ def landed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def landed_stream(spark: SparkSession, data_dir: str, name: str, pattern: str | None = None,
-                  max_files: int | None = None) -> DataFrame:
+                  max_files: int | None = 1000) -> DataFrame:
     """A landed table read as a stream of Parquet files arriving in ``data_dir``.
 
     The stream watches the folder and takes the files whose names match
     ``pattern`` (default ``<name>.parquet``); each trigger picks up files
-    that landed since the last one. The schema is taken from the current
-    files once, as a streaming source needs a fixed schema.
+    that landed since the last one, at most ``max_files`` per micro-batch,
+    so a large backlog is worked off in bounded batches (also under an
+    ``availableNow`` trigger). The schema is taken from the current files
+    once, as a streaming source needs a fixed schema.
     """
     pattern = pattern or f"{name}.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(data_dir).schema
