@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewater.session import session_conf
+
 
 def dedup_messages(messages: DataFrame, id_col: str = "message_id", time_col: str = "publish_time",
                    delay: str = "1 hour") -> DataFrame:
@@ -51,3 +55,17 @@ def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+@contextlib.contextmanager
+def state_partitions(stream: DataFrame, partitions: int | None = None) -> Iterator[None]:
+    """Start a stateful stream with a chosen number of state partitions.
+
+    A stream fixes its number of state-store partitions when it first runs
+    (it is kept in the checkpoint). The session default suits batch
+    shuffles; by default the stream takes the cluster's parallelism, one
+    state partition per core.
+    """
+    n = partitions or stream.sparkSession.sparkContext.defaultParallelism
+    with session_conf(stream.sparkSession, {"spark.sql.shuffle.partitions": str(n)}):
+        yield

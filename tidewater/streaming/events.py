@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidewater.operators import events as ev
-from tidewater.streaming.common import batch_time, dedup_messages, write_batch
+from tidewater.streaming.common import batch_time, dedup_messages, state_partitions, write_batch
 
 ARCHIVE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": ev.JSON_TIMESTAMP_FORMAT}
 
@@ -27,7 +27,8 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 
 def start_speed_layer(messages: DataFrame, table: str, checkpoint: str, available_now: bool = True,
-                      interval: str | None = None, dedup_delay: str = "1 hour") -> StreamingQuery:
+                      interval: str | None = None, dedup_delay: str = "1 hour",
+                      partitions: int | None = None) -> StreamingQuery:
     """Append flat valid events to ``table``, creating it if missing.
 
     The file sink behind the table records each committed batch, so a
@@ -35,7 +36,8 @@ def start_speed_layer(messages: DataFrame, table: str, checkpoint: str, availabl
     """
     flat = ev.valid_events(dedup_messages(messages, delay=dedup_delay), F.current_timestamp())
     writer = flat.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).toTable(table)
+    with state_partitions(messages, partitions):
+        return _trigger(writer, available_now, interval).toTable(table)
 
 
 def archive_frame(flat: DataFrame) -> DataFrame:
@@ -44,7 +46,8 @@ def archive_frame(flat: DataFrame) -> DataFrame:
 
 
 def start_archive(messages: DataFrame, root: str, checkpoint: str, available_now: bool = True,
-                  interval: str | None = None, dedup_delay: str = "1 hour") -> StreamingQuery:
+                  interval: str | None = None, dedup_delay: str = "1 hour",
+                  partitions: int | None = None) -> StreamingQuery:
     """Archive valid events as JSON lines under ``batch_id=<n>/archive_date=<day>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -53,12 +56,14 @@ def start_archive(messages: DataFrame, root: str, checkpoint: str, available_now
 
     deduped = dedup_messages(messages, delay=dedup_delay)
     writer = deduped.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(writer, available_now, interval).start()
+    with state_partitions(messages, partitions):
+        return _trigger(writer, available_now, interval).start()
 
 
 def start_fan_out(messages: DataFrame, live_root: str, archive_root: str, dead_root: str, checkpoint: str,
                   available_now: bool = True, interval: str | None = None,
-                  dedup_delay: str = "1 hour") -> StreamingQuery:
+                  dedup_delay: str = "1 hour",
+                  partitions: int | None = None) -> StreamingQuery:
     """Parse once, then write the live table, the archive and the dead letters.
 
     The flat valid rows are persisted so live table and archive are written
@@ -80,16 +85,19 @@ def start_fan_out(messages: DataFrame, live_root: str, archive_root: str, dead_r
 
     deduped = dedup_messages(messages, delay=dedup_delay)
     writer = deduped.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(writer, available_now, interval).start()
+    with state_partitions(messages, partitions):
+        return _trigger(writer, available_now, interval).start()
 
 
 def start_dead_letters(messages: DataFrame, root: str, checkpoint: str, available_now: bool = True,
-                       interval: str | None = None, dedup_delay: str = "1 hour") -> StreamingQuery:
+                       interval: str | None = None, dedup_delay: str = "1 hour",
+                       partitions: int | None = None) -> StreamingQuery:
     """Store each rejected message with its payload and reason."""
     rejects = ev.dead_letters(dedup_messages(messages, delay=dedup_delay))
     writer = rejects.writeStream.outputMode("append").format("parquet").option("path", root) \
         .option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+    with state_partitions(messages, partitions):
+        return _trigger(writer, available_now, interval).start()
 
 
 def flat_schema() -> StructType:

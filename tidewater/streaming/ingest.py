@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators import contacts, weather
 from tidewater.operators.actions import parse_actions
-from tidewater.streaming.common import dedup_messages, write_batch
+from tidewater.streaming.common import dedup_messages, state_partitions, write_batch
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -16,7 +16,8 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 
 def start_action_ingest(messages: DataFrame, table: str, checkpoint: str, available_now: bool = True,
-                        interval: str | None = None, dedup_delay: str = "1 hour") -> StreamingQuery:
+                        interval: str | None = None, dedup_delay: str = "1 hour",
+                        partitions: int | None = None) -> StreamingQuery:
     """Decode user-action messages and append them to ``table``.
 
     Malformed JSON stops the query; after the input is fixed, a restart
@@ -24,7 +25,8 @@ def start_action_ingest(messages: DataFrame, table: str, checkpoint: str, availa
     """
     actions = parse_actions(dedup_messages(messages, delay=dedup_delay))
     writer = actions.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).toTable(table)
+    with state_partitions(messages, partitions):
+        return _trigger(writer, available_now, interval).toTable(table)
 
 
 def start_contact_ingest(uploads: DataFrame, contacts_root: str, failed_root: str, checkpoint: str,
