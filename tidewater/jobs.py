@@ -9,16 +9,15 @@ collide. Each job sets the session time zone to UTC.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import datetime as dt
-
-from tidewater.operators import activity, contacts, events, history, invoices, sales, weather
+from tidewater.operators import activity, contacts, events, history, invoices, quality, sales, weather
 from tidewater.plans import adhoc, event_loads, medallion, quality_run
 from tidewater.session import fresh_dir, fresh_name, use_utc
-from tidewater.sinks.tables import external_partitioned_table, overwrite_table, TableSpec, declare_table
-from tidewater.sources.files import read_ndjson
+from tidewater.sinks.tables import TableSpec, append_table, declare_table, external_partitioned_table
 from tidewater.sources.tables import landed_stream, landed_table
 from tidewater.streaming import events as event_streams
 from tidewater.streaming import ingest
@@ -139,61 +138,73 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per event type over the whole history, most frequent first."""
     use_utc(spark)
     return activity.event_type_counts(_history(spark, data_dir))
 
 
 def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per event date, in date order."""
     use_utc(spark)
     return activity.daily_event_counts(_history(spark, data_dir))
 
 
 def events_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per user id (NULL one group)."""
     use_utc(spark)
     return activity.events_per_user(_history(spark, data_dir))
 
 
 def events_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per supplied session id (NULL one group)."""
     use_utc(spark)
     return activity.events_per_session(_history(spark, data_dir))
 
 
 def top_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k users with the most events; ties by id, NULL first."""
     use_utc(spark)
     return activity.top_users(_history(spark, data_dir), k)
 
 
 def top_sessions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k sessions with the most events; ties by id, NULL first."""
     use_utc(spark)
     return activity.top_sessions(_history(spark, data_dir), k)
 
 
 def earliest_events_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first n events by time (NULL first), event id and load."""
     use_utc(spark)
     return activity.earliest_events(_history(spark, data_dir), n)
 
 
 def event_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of basic, user and session statistics over the whole history."""
     use_utc(spark)
     return activity.activity_report(_history(spark, data_dir))
 
 
 def event_history_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per event_date partition of the history."""
     use_utc(spark)
     return activity.partition_counts(_history(spark, data_dir), ["event_date"])
 
 
 def late_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per history partition: rows, rows that happened on an earlier UTC day, and their share."""
     use_utc(spark)
     return activity.late_event_counts(_history(spark, data_dir))
 
 
 def approx_daily_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per event date, with a fixed-size sketch per date."""
     use_utc(spark)
     return activity.approx_daily_unique_users(_history(spark, data_dir))
 
 
 def approx_events_per_user_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of events per user."""
     use_utc(spark)
     return activity.approx_events_per_user_percentiles(_history(spark, data_dir))
 
@@ -205,11 +216,13 @@ def session_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load of the append-only history: rows added, partitions touched, first and last day."""
     use_utc(spark)
     return history.load_history(_history(spark, data_dir))
 
 
 def event_history_as_of(spark: SparkSession, data_dir: str, load_id: int = 2024021501) -> DataFrame:
+    """The history as it stood right after a given load."""
     use_utc(spark)
     return history.read_as_of(_history(spark, data_dir), load_id)
 
@@ -337,8 +350,6 @@ def dq_quality_gate(spark: SparkSession, data_dir: str, as_of: dt.date = QUALITY
                     null_threshold: float = 0.1, duplicate_threshold: float = 0.05) -> DataFrame:
     """Pass or fail each null and duplicate check against its threshold."""
     use_utc(spark)
-    from tidewater.operators import quality
-
     rules = landed_table(spark, data_dir, "dq_rules")
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     results = quality.run_checks(_quality_tables(spark, data_dir, rules), quality.rules_from_table(rules),
@@ -349,6 +360,7 @@ def dq_quality_gate(spark: SparkSession, data_dir: str, as_of: dt.date = QUALITY
 # ------------------------------------------------------------ weather, actions, contacts
 
 def weather_rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed weather responses that give no observation, with the reason."""
     use_utc(spark)
     return weather.rejected_responses(landed_table(spark, data_dir, "weather_responses"))
 
@@ -393,6 +405,7 @@ def contact_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contact_failed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contact uploads that cannot load because an id is not an integer, with the bad line count."""
     use_utc(spark)
     return contacts.failed_uploads(landed_table(spark, data_dir, "contact_uploads"))
 
@@ -416,12 +429,12 @@ def contact_batch_load(spark: SparkSession, data_dir: str, file_path: str | None
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root}/warehouse'")
     table = f"{db}.contacts"
     declare_table(spark, TableSpec(table, contacts.CONTACT_COLUMNS))
-    from tidewater.sinks.tables import append_table
     append_table(contacts.contacts_or_fail(latest), spark, table)
     return spark.table(table)
 
 
 def landed_file_inventory(spark: SparkSession, data_dir: str, prefix: str = "incoming/contacts/") -> DataFrame:
+    """Current data files under a path prefix, with arrival time and size."""
     use_utc(spark)
     return contacts.landed_file_inventory(landed_table(spark, data_dir, "contact_uploads"), prefix)
 
@@ -433,34 +446,42 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_in_region(spark: SparkSession, data_dir: str, region: str = "Nordmark") -> DataFrame:
+    """All order lines of one region."""
     return sales.orders_in_region(_sales(spark, data_dir), region)
 
 
 def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total revenue per region (NULL one group)."""
     return sales.revenue_by(_sales(spark, data_dir), ["region"])
 
 
 def revenue_in_month(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 2) -> DataFrame:
+    """Total revenue of one calendar month of one year."""
     return sales.revenue_in_month(_sales(spark, data_dir), year, month)
 
 
 def unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct customer names."""
     return sales.unique_customers(_sales(spark, data_dir))
 
 
 def units_sold(spark: SparkSession, data_dir: str, product: str = "kestrel notebook 14") -> DataFrame:
+    """Units sold of one product, matching the name regardless of case and outer spaces."""
     return sales.units_sold(_sales(spark, data_dir), product)
 
 
 def average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total revenue, distinct orders and revenue per order."""
     return sales.average_order_value(_sales(spark, data_dir))
 
 
 def top_customers(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The k customers with the most revenue; ties by name."""
     return sales.top_customers(_sales(spark, data_dir), k)
 
 
 def top_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region with the most revenue; ties by name."""
     return sales.top_region(_sales(spark, data_dir))
 
 
