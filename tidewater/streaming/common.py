@@ -57,6 +57,11 @@ def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 @contextlib.contextmanager
 def state_partitions(stream: DataFrame, partitions: int | None = None) -> Iterator[None]:
     """Start a stateful stream with a chosen number of state partitions.
@@ -64,8 +69,14 @@ def state_partitions(stream: DataFrame, partitions: int | None = None) -> Iterat
     A stream fixes its number of state-store partitions when it first runs
     (it is kept in the checkpoint). The session default suits batch
     shuffles; by default the stream takes the cluster's parallelism, one
-    state partition per core.
+    state partition per core. The state store is RocksDB unless the session
+    names another provider.
     """
-    n = partitions or stream.sparkSession.sparkContext.defaultParallelism
-    with session_conf(stream.sparkSession, {"spark.sql.shuffle.partitions": str(n)}):
+    spark = stream.sparkSession
+    n = partitions or spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.shuffle.partitions": str(n)}
+    if spark.conf.get(_PROVIDER, None) in (None, _DEFAULT_PROVIDER):
+        # State lives in RocksDB, off the JVM heap, unless the session chose otherwise.
+        settings[_PROVIDER] = _ROCKSDB_PROVIDER
+    with session_conf(spark, settings):
         yield
