@@ -36,9 +36,20 @@ def fresh_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
+_LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
 def use_utc(spark: SparkSession) -> None:
-    """All timestamps of these jobs are UTC; pin the session zone to it."""
+    """Prepare the session for a job: UTC times and sized folder listing.
+
+    All timestamps of these jobs are UTC, so the session zone is pinned to
+    it. Tables partitioned by day have many folders; Spark lists them with
+    a job of up to 10,000 tasks by default, one per folder. Unless the
+    session sets it, the listing uses one task per core of the cluster.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get(_LISTING_PARALLELISM, None) in (None, "10000"):
+        spark.conf.set(_LISTING_PARALLELISM, str(spark.sparkContext.defaultParallelism))
 
 
 @contextlib.contextmanager
