@@ -14,15 +14,18 @@ def shared_root(spark: SparkSession) -> str:
 
     Jobs keep their tables, exports and streaming checkpoints below it, so
     every executor sees them and they survive the loss of any one machine.
+    When the session names no checkpoint folder, one is set below the
+    catalog's warehouse folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example on HDFS or an object store) before running jobs"
-        )
+        # Unset: checkpoint below the catalog's warehouse, which the cluster
+        # shares for managed tables.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
