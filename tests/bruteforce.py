@@ -77,6 +77,14 @@ def iso_utc(text):
     return t
 
 
+def _as_bigint(v):
+    """A JSON number as BIGINT: fractions truncated, out of range NULL."""
+    if v is None:
+        return None
+    n = int(v)
+    return n if -(2**63) <= n < 2**63 else None
+
+
 def flat_event(obj: dict) -> tuple:
     """The fifteen flat columns, without processing_timestamp (14 values)."""
     props = obj.get("properties") or {}
@@ -85,7 +93,7 @@ def flat_event(obj: dict) -> tuple:
     return (obj.get("event_id"), obj.get("event_type"), obj.get("user_id"), obj.get("session_id"),
             iso_utc(obj.get("event_timestamp")), obj.get("data_source"), obj.get("schema_version"),
             props.get("product"), None if price is None else float(price),
-            1 if qty is _ABSENT else (None if qty is None else int(qty)),
+            1 if qty is _ABSENT else _as_bigint(qty),
             props.get("country"), props.get("device_type"), props.get("page_url"), props.get("referrer"))
 
 
