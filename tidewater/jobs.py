@@ -302,6 +302,12 @@ def dead_letter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.dead_letter_counts(landed_table(spark, data_dir, "site_events"))
 
 
+def events_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live events and revenue per country and device type."""
+    use_utc(spark)
+    return events.live_events_by_country(landed_table(spark, data_dir, "site_events"))
+
+
 def live_archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a fan-out run, compare the live table with the archive read back."""
     use_utc(spark)

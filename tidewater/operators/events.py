@@ -258,3 +258,21 @@ def dead_letter_counts(messages: DataFrame) -> DataFrame:
                             [F.col("message_id"), F.to_date("publish_time").alias("publish_date"), F.col("reason")])
     return (rejected.groupBy("publish_date", "reason").agg(F.count_distinct("message_id").alias("messages"))
             .orderBy("publish_date", "reason"))
+
+
+def events_by_country(flat: DataFrame) -> DataFrame:
+    """Per country and device type: events, events with revenue, and revenue
+    (price times quantity, NULL when either is NULL). NULL is a group."""
+    revenue = F.col("price") * F.col("quantity")
+    return (flat.groupBy("country", "device_type").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count(revenue).alias("priced_events"),
+        F.sum(revenue).alias("revenue"))
+        .orderBy(F.col("revenue").desc_nulls_last(), F.col("country").asc_nulls_first(),
+                 F.col("device_type").asc_nulls_first()))
+
+
+def live_events_by_country(messages: DataFrame) -> DataFrame:
+    """``events_by_country`` over live rows derived from wire messages, one per message id."""
+    flat = valid_events(messages, F.current_timestamp(), keep=("message_id",)).drop("processing_timestamp")
+    return events_by_country(flat.distinct())
