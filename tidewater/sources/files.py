@@ -33,9 +33,10 @@ def read_archive_day(spark: SparkSession, root: str, day: str, date_column: str
     Reading the root with a filter on the folder column lets Spark prune to
     the one day's folder. A day without a folder yields no rows.
     """
-    lines = spark.read.text(root).withColumnRenamed("value", "line")
-    lines = lines.withColumn("file_name", F.input_file_name())
-    return lines.where(F.col(date_column) == F.lit(day).cast("date"))
+    lines = spark.read.text(root)
+    day_lines = lines.where(F.col(date_column) == F.lit(day).cast("date"))
+    return day_lines.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_name"),
+                            F.col(date_column))
 
 
 def file_inventory(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
@@ -46,8 +47,9 @@ def file_inventory(spark: SparkSession, root: str, prefix: str = "") -> DataFram
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
              .select("path", "modificationTime", "length"))
-    base = root.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + base.replace(".", r"\."), "")
+    base = root.rstrip("/").split(":", 1)[-1] + "/"
+    # Path below the root: what follows the root's text in the full URI.
+    rel = F.substr(F.col("path"), F.locate(base, F.col("path")) + F.lit(len(base)))
     return (files.withColumn("file_path", rel)
             .where(F.col("file_path").startswith(prefix) & (F.col("length") > 0))
             .select("file_path", F.col("modificationTime").alias("arrived_at"),

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidewater.operators import events as ev
+from tidewater.sources.files import read_archive_day
 from tidewater.streaming.common import batch_time, dedup_messages, state_partitions, write_batch
 
 ARCHIVE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": ev.JSON_TIMESTAMP_FORMAT}
@@ -119,6 +120,4 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
 
 def read_archive_lines(spark: SparkSession, root: str, day: str) -> DataFrame:
     """Raw JSON lines of one archive day, pruned to that day's folders."""
-    lines = spark.read.text(root).withColumnRenamed("value", "line")
-    return lines.where(F.col("archive_date") == F.lit(day).cast("date")).select(
-        "line", F.input_file_name().alias("file_name"))
+    return read_archive_day(spark, root, day).select("line", "file_name")
