@@ -23,3 +23,12 @@ from tidewater.operators import invoices
 ])
 def test_invoice_jobs_match_sql(spark, sf001, job, sql, ordered):
     assert_same(job(spark, sf001), sf001, sql, ordered)
+
+
+@pytest.mark.parametrize("job, sql, ordered", [
+    (jobs.invoice_monthly_report, invoices.MONTHLY_REPORT_SQL, True),
+    (jobs.invoice_monthly_unique_orders, invoices.MONTHLY_UNIQUE_ORDERS_SQL, False),
+    (jobs.invoice_bronze_load, invoices.BRONZE_INVOICE_LINES_SQL, False),
+])
+def test_invoice_jobs_on_odd_rows(spark, odd_dir, job, sql, ordered):
+    assert_same(job(spark, odd_dir), odd_dir, sql, ordered)
