@@ -98,3 +98,15 @@ def test_silver_rerun_reads_only_window_partitions(spark, sf001):
         F.col("partition_date").between(F.lit("2021-06-01").cast("date"), F.lit("2021-06-14").cast("date")))
     plan = bronze._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(partition_date" in plan
+
+
+def test_insert_rows_converts_to_table_types(spark):
+    root, db = _db(spark, "insert")
+    spec = tables.TableSpec(f"{db}.t", (("id", "string"), ("at", "timestamp"), ("d", "date")), ("d",))
+    tables.declare_table(spark, spec)
+    # Made-up literal rows.
+    n = tables.insert_rows(spark, spec.name, [("e1", dt.datetime(2024, 1, 1, 10), dt.date(2024, 1, 1)),
+                                              ("e2", None, dt.date(2024, 1, 2))])
+    assert n == 2
+    assert sorted(tuple(r) for r in spark.table(spec.name).collect()) == [
+        ("e1", dt.datetime(2024, 1, 1, 10), dt.date(2024, 1, 1)), ("e2", None, dt.date(2024, 1, 2))]
