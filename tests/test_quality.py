@@ -88,3 +88,24 @@ def test_null_and_range_rules_share_one_scan(spark, sf001):
     plan = quality.run_checks({"p": profiles}, rules, AS_OF, NOW)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
     assert "PushedFilters: [IsNotNull(created_date), EqualTo(created_date" in plan
+
+
+def test_backfill_equals_daily_runs(spark, sf001):
+    from tidewater.sources.tables import landed_table
+    rules = quality.rules_from_table(landed_table(spark, sf001, "dq_rules"))
+    tables = {r.table_name: landed_table(spark, sf001, r.table_name) for r in rules}
+    backfill = quality.run_checks_by_day(tables, rules, NOW).collect()
+    by_day = {}
+    for r in backfill:
+        by_day.setdefault(r.partition_date, {})[(r.table_name, r.check_name)] = (r.failed_rows, r.total_rows, r.pass_ratio)
+    partitioned = [r for r in rules if r.partition_column and r.check_type in quality.KNOWN_CHECKS]
+    for day in [dt.date(2024, 2, 10), dt.date(2024, 3, 1), dt.date(2024, 3, 10), dt.date(2024, 3, 20)]:
+        daily = quality.run_checks(tables, partitioned, day, NOW).collect()
+        want = {(r.table_name, r.check_name): (r.failed_rows, r.total_rows, r.pass_ratio)
+                for r in daily if r.total_rows > 0}
+        got = {k: v for k, v in by_day.get(day, {}).items() if k in want or v[1] > 0}
+        assert got == want
+    unpartitioned = [r for r in rules if not r.partition_column and r.check_type in quality.KNOWN_CHECKS]
+    once = {(r.table_name, r.check_name): (r.failed_rows, r.total_rows, r.pass_ratio)
+            for r in quality.run_checks(tables, unpartitioned, AS_OF, NOW).collect()}
+    assert by_day[None] == once

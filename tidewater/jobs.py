@@ -363,6 +363,14 @@ def dq_quality_gate(spark: SparkSession, data_dir: str, as_of: dt.date = QUALITY
     return quality.quality_gate(results, null_threshold, duplicate_threshold)
 
 
+def dq_check_backfill(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """The configured checks for every day of each table's partition column, in one pass per table."""
+    use_utc(spark)
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    rules = landed_table(spark, data_dir, "dq_rules")
+    return quality.run_checks_by_day(_quality_tables(spark, data_dir, rules), quality.rules_from_table(rules), now)
+
+
 # ------------------------------------------------------------ weather, actions, contacts
 
 def weather_rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,6 +159,63 @@ def run_checks(tables: dict[str, DataFrame], rules: list[Rule], as_of: dt.date,
     )
 
 
+def run_checks_by_day(tables: dict[str, DataFrame], rules: list[Rule], now: dt.datetime) -> DataFrame:
+    """Every known rule for every day of its partition column, in one pass per scope.
+
+    Where ``run_checks`` answers one day, this groups by the day instead:
+    one aggregate per (table, partition column) covers all null and range
+    rules for all days, and one grouped aggregate per duplicate rule counts
+    (day, value) pairs. A backfill over a year is then a few jobs, not a
+    few hundred. Rules without a partition column are checked over all rows
+    once, with a NULL ``partition_date``. Days without rows give no row.
+    """
+    known = [r for r in rules if r.check_type in KNOWN_CHECKS]
+    for rule in rules:
+        if rule.check_type not in KNOWN_CHECKS:
+            log.warning("skipping rule %s: unknown check type %r", rule.rule_id, rule.check_type)
+    scopes: dict[tuple[str, str | None], list[Rule]] = {}
+    for rule in known:
+        scopes.setdefault((rule.table_name, rule.partition_column), []).append(rule)
+    parts: list[DataFrame] = []
+    for (table, part_col), scope_rules in scopes.items():
+        df = tables[table]
+        day = F.to_date(F.col(part_col)) if part_col else F.lit(None).cast("date")
+        scoped = df.withColumn("_day", day)
+        single = [r for r in scope_rules if r.check_type != "duplicate_check"]
+        if single:
+            aggs = [F.count(F.lit(1)).alias("total_rows")]
+            for i, rule in enumerate(single):
+                col = F.col(f"`{rule.column_name}`")
+                if rule.check_type == "null_check":
+                    aggs.append(_null_failed(col).alias(f"f{i}"))
+                else:
+                    floating = isinstance(df.schema[rule.column_name].dataType, (FloatType, DoubleType))
+                    aggs.append(_range_failed(col, rule.min_value, rule.max_value, floating).alias(f"f{i}"))
+            entries = F.array(*[
+                F.struct(F.lit(r.check_name).alias("check_name"), F.col(f"f{i}").cast("bigint").alias("failed_rows"))
+                for i, r in enumerate(single)])
+            parts.append(scoped.groupBy("_day").agg(*aggs).select(
+                "_day", F.lit(table).alias("table_name"), "total_rows", F.inline(entries)))
+        for rule in scope_rules:
+            if rule.check_type != "duplicate_check":
+                continue
+            counts = scoped.groupBy("_day", F.col(f"`{rule.column_name}`")).agg(F.count(F.lit(1)).alias("n"))
+            dup = counts.groupBy("_day").agg(F.sum("n").cast("bigint").alias("total_rows"),
+                                             F.count_if(F.col("n") > 1).cast("bigint").alias("failed_rows"))
+            parts.append(dup.select("_day", F.lit(table).alias("table_name"), "total_rows",
+                                    F.lit(rule.check_name).alias("check_name"), "failed_rows"))
+    if not parts:
+        raise ValueError("no rule of a known check type")
+    results = parts[0]
+    for p in parts[1:]:
+        results = results.unionByName(p)
+    return results.select(
+        F.col("_day").alias("partition_date"), "check_name", "table_name", "failed_rows",
+        F.col("total_rows").cast("bigint").alias("total_rows"),
+        pass_ratio(F.col("total_rows"), F.col("failed_rows")).alias("pass_ratio"),
+        F.lit(now).cast("timestamp").alias("checked_at"))
+
+
 def pass_ratio(total: Column, failed: Column) -> Column:
     """(total - failed) / total, and 0 when there are no rows."""
     return F.coalesce(F.try_divide((total - failed).cast("double"), total.cast("double")), F.lit(0.0))
