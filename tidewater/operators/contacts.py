@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import is_signed_long
+from tidewater.functions.rows import select_where
 
 CONTACT_FIELDS = "id STRING, name STRING, email STRING"
 CONTACT_COLUMNS = (("upload_id", "bigint"), ("id", "bigint"), ("name", "string"), ("email", "string"))
@@ -38,23 +39,40 @@ def _bad_id(row: Column) -> Column:
 
 
 def with_parsed(uploads: DataFrame) -> DataFrame:
-    """Add ``rows`` (parsed data lines) and ``bad_lines`` (ids that are not integers)."""
-    rows = parsed_lines(F.col("content"))
-    return (uploads.withColumn("rows", rows)
-            .withColumn("bad_lines", F.size(F.filter(F.col("rows"), _bad_id)).cast("bigint")))
+    """Add ``rows`` (parsed data lines) and ``bad_lines`` (ids that are not integers).
+
+    The content is parsed once, in a projection of its own; the count of
+    bad lines reads the parsed rows.
+    """
+    parsed = uploads.select("*", parsed_lines(F.col("content")).alias("rows"))
+    return parsed.withColumn("bad_lines", F.size(F.filter(F.col("rows"), _bad_id)).cast("bigint"))
+
+
+def _contact_rows(rows: Column) -> list[Column]:
+    return [F.col("upload_id"), rows["id"].cast("bigint").alias("id"), rows["name"].alias("name"),
+            rows["email"].alias("email")]
+
+
+def _explode_when(parsed: DataFrame, keep: Column) -> DataFrame:
+    """One row per parsed line of the uploads where ``keep`` holds.
+
+    Exploding an array that is NULL for the other uploads keeps the work to
+    one parse per upload; a filter would be pushed below the parse and
+    repeat it.
+    """
+    lines = parsed.select("upload_id", F.explode(F.when(keep, F.col("rows"))).alias("r"))
+    return lines.select(*_contact_rows(F.col("r")))
 
 
 def loaded_contacts(uploads: DataFrame) -> DataFrame:
     """One row per data line of each upload that loads; repeated ids kept."""
-    parsed = with_parsed(uploads).where(F.col("bad_lines") == 0)
-    return (parsed.select("upload_id", F.explode("rows").alias("r"))
-            .select("upload_id", F.col("r.id").cast("bigint").alias("id"),
-                    F.col("r.name").alias("name"), F.col("r.email").alias("email")))
+    return _explode_when(with_parsed(uploads), F.col("bad_lines") == 0)
 
 
 def failed_uploads(uploads: DataFrame) -> DataFrame:
     """``upload_id, file_path, bad_lines`` of uploads with a non-integer id."""
-    return with_parsed(uploads).where(F.col("bad_lines") > 0).select("upload_id", "file_path", "bad_lines")
+    return select_where(with_parsed(uploads), F.col("bad_lines") > 0,
+                        [F.col("upload_id"), F.col("file_path"), F.col("bad_lines")])
 
 
 def contacts_or_fail(uploads: DataFrame) -> DataFrame:
@@ -64,13 +82,10 @@ def contacts_or_fail(uploads: DataFrame) -> DataFrame:
     of this DataFrame aborts and commits nothing when a bad row is found.
     """
     parsed = with_parsed(uploads)
-    checked = parsed.withColumn("bad_lines", F.when(
-        F.col("bad_lines") > 0,
-        F.raise_error(F.concat(F.lit("contact upload "), F.col("upload_id").cast("string"),
-                               F.lit(" has a row whose id is not an integer")))).otherwise(F.col("bad_lines")))
-    return (checked.where(F.col("bad_lines") == 0).select("upload_id", F.explode("rows").alias("r"))
-            .select("upload_id", F.col("r.id").cast("bigint").alias("id"),
-                    F.col("r.name").alias("name"), F.col("r.email").alias("email")))
+    verdict = F.when(F.col("bad_lines") > 0, F.raise_error(F.concat(
+        F.lit("contact upload "), F.col("upload_id").cast("string"),
+        F.lit(" has a row whose id is not an integer")))).otherwise(F.lit(True))
+    return _explode_when(parsed, verdict)
 
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators import contacts, weather
@@ -39,16 +38,8 @@ def start_contact_ingest(uploads: DataFrame, contacts_root: str, failed_root: st
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = contacts.with_parsed(batch).persist()
-        try:
-            good = (parsed.where(F.col("bad_lines") == 0).select("upload_id", F.explode("rows").alias("r"))
-                    .select("upload_id", F.col("r.id").cast("bigint").alias("id"),
-                            F.col("r.name").alias("name"), F.col("r.email").alias("email")))
-            write_batch(good, contacts_root, batch_id)
-            failed = parsed.where(F.col("bad_lines") > 0).select("upload_id", "file_path", "bad_lines")
-            write_batch(failed, failed_root, batch_id)
-        finally:
-            parsed.unpersist()
+        write_batch(contacts.loaded_contacts(batch), contacts_root, batch_id)
+        write_batch(contacts.failed_uploads(batch), failed_root, batch_id)
 
     writer = uploads.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now, interval).start()
