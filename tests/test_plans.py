@@ -54,3 +54,22 @@ def test_reports_read_only_their_columns(spark, sf001):
 def test_payload_parsed_once(spark, sf001):
     plan = _plan(jobs.recent_event_metrics(spark, sf001))
     assert plan.count("parseJson") == 1
+
+
+def test_aggregations_combine_before_the_shuffle(spark):
+    # Made-up events where one user holds a third of the rows.
+    rows = [("hot",)] * 300 + [(f"u{i}",) for i in range(600)]
+    events = spark.createDataFrame(rows, "user_id string").repartition(8)
+    from tidewater.operators import activity
+    per_user = activity.events_per_user(events)
+    plan = _plan(per_user)
+    assert plan.index("partial_count") > plan.index("Exchange hashpartitioning(user_id")
+    top = {r.user_id: r.total_events for r in activity.top_users(events, 1).collect()}
+    assert top == {"hot": 300}
+
+
+def test_partitioned_writes_rebalance_on_the_partition_column(spark):
+    from tidewater.sinks.tables import _balanced
+    df = spark.range(100).selectExpr("id", "CAST(id % 3 AS INT) AS d")
+    logical = _balanced(df, ["d"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "RebalancePartitions [d" in logical
