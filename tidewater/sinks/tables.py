@@ -15,7 +15,7 @@ instead of sending it all to one.
 
 from __future__ import annotations
 
-import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 
 from tidewater.session import session_conf
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -201,8 +199,6 @@ def replace_table_atomically(df: DataFrame, spark: SparkSession, table: str, ver
     example on a malformed input line) never touches the current version.
     Returns the number of rows loaded, observed during the write.
     """
-    import uuid
-
     seen = Observation("replace")
     rows = conform(df, spark, table).observe(seen, F.count(F.lit(1)).alias("rows"))
     target = f"{versions_root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
