@@ -110,3 +110,19 @@ def test_insert_rows_converts_to_table_types(spark):
     assert n == 2
     assert sorted(tuple(r) for r in spark.table(spec.name).collect()) == [
         ("e1", dt.datetime(2024, 1, 1, 10), dt.date(2024, 1, 1)), ("e2", None, dt.date(2024, 1, 2))]
+
+
+def test_failed_bronze_refresh_keeps_previous_version(spark, sf001):
+    root, db = _db(spark, "bronze_safe")
+    cfg = medallion.MedallionConfig(database=db, database_location=f"{root}/warehouse")
+    raw = jobs._raw_invoices(spark, sf001)
+    medallion.load_bronze(spark, raw, cfg)
+    before = spark.table(cfg.table(cfg.bronze)).count()
+    # A made-up failure in the middle of the load.
+    broken = raw.withColumn("country", F.when(F.col("invoice_no") == "500001", F.raise_error(F.lit("failed load")))
+                            .otherwise(F.col("country")))
+    with pytest.raises(Exception):
+        medallion.load_bronze(spark, broken, cfg)
+    assert spark.table(cfg.table(cfg.bronze)).count() == before == raw.count()
+    medallion.load_bronze(spark, raw.where(~F.col("invoice_no").eqNullSafe("500001")), cfg)
+    assert spark.table(cfg.table(cfg.bronze)).count() == before - raw.where(F.col("invoice_no") == "500001").count()

@@ -1,6 +1,7 @@
 """Invoice medallion: raw lines to bronze, silver and gold tables.
 
-* bronze - every raw line, typed, with event time and day; full refresh.
+* bronze - every raw line, typed, with event time and day; full refresh into a
+  new version folder, then the table is re-pointed at it.
 * silver - cleansed lines with calendar parts; replaces only the days present.
 * gold   - monthly totals; replaces only the months present.
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import invoices
 from tidewater.sinks.tables import (
     TableSpec, declare_table, ensure_database, export_parquet, external_table,
-    overwrite_partitions, overwrite_table, write_partitioned,
+    overwrite_partitions, replace_declared_table, write_partitioned,
 )
 
 
@@ -67,11 +68,20 @@ def csv_to_partitioned(raw: DataFrame, dst: str) -> None:
 
 
 def load_bronze(spark: SparkSession, raw: DataFrame, cfg: MedallionConfig) -> None:
-    """Raw invoice lines, typed, replacing the whole bronze table."""
+    """Raw invoice lines, typed, replacing the whole bronze table.
+
+    Each refresh writes a new version folder and then re-points the
+    (external) bronze table at it, so a failed refresh leaves the previous
+    bronze readable and whole.
+    """
     ensure_database(spark, cfg.database, cfg.database_location)
     spec = bronze_spec(cfg)
-    declare_table(spark, spec)
-    overwrite_table(invoices.type_lines(raw), spark, spec.name)
+    replace_declared_table(invoices.type_lines(raw), spark, spec, _versions_root(spark, cfg, cfg.bronze))
+
+
+def _versions_root(spark: SparkSession, cfg: MedallionConfig, table: str) -> str:
+    location = cfg.database_location or spark.catalog.getDatabase(cfg.database).locationUri
+    return f"{location.rstrip('/')}/{table}_versions"
 
 
 def load_silver(spark: SparkSession, cfg: MedallionConfig, days: tuple[str, str] | None = None) -> None:

@@ -206,3 +206,36 @@ def replace_table_atomically(df: DataFrame, spark: SparkSession, table: str, ver
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
     spark.catalog.refreshTable(table)
     return int(seen.get.get("rows", 0))
+
+
+def replace_declared_table(df: DataFrame, spark: SparkSession, spec: TableSpec, versions_root: str) -> int:
+    """Full refresh of a declared, partitioned or flat table that a failed load cannot damage.
+
+    The rows are written, conformed to the declared columns, to a new
+    version folder below ``versions_root``. Only after that write has
+    committed is the table re-pointed: its external definition is replaced
+    by one over the new folder and the partitions are discovered. A load
+    that fails leaves the current version and its definition untouched.
+    Earlier version folders stay in place. Returns the rows written.
+
+    The table must be external (or missing); a managed table is refused,
+    as dropping it would delete its files.
+    """
+    if spark.catalog.tableExists(spec.name):
+        kind = spark.catalog.getTable(spec.name).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{spec.name} is {kind}; a versioned refresh needs an external table")
+    target = f"{versions_root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    typed = df.select(*[F.col(f"`{c}`").cast(t).alias(c) for c, t in spec.columns])
+    seen = Observation("refresh")
+    rows = _balanced(typed, list(spec.partition_by)).observe(seen, F.count(F.lit(1)).alias("rows"))
+    writer = rows.write.mode("errorifexists")
+    if spec.partition_by:
+        writer = writer.partitionBy(*spec.partition_by)
+    writer.parquet(target)
+    spark.sql(f"DROP TABLE IF EXISTS {spec.name}")
+    declare_table(spark, spec, location=target)
+    if spec.partition_by:
+        spark.catalog.recoverPartitions(spec.name)
+    spark.catalog.refreshTable(spec.name)
+    return int(seen.get.get("rows", 0))
