@@ -14,7 +14,8 @@ Layout:
 * ``operators`` - ``DataFrame -> DataFrame`` transforms and reports.
 * ``plans``     - end-to-end batch jobs that chain operators and sinks.
 * ``streaming`` - Structured Streaming jobs over landed messages and files.
-* ``jobs``      - one ``(spark, data_dir) -> DataFrame`` entry per job.
+* ``jobs``      - one ``(spark, data_dir) -> DataFrame`` entry per job;
+  ``python -m tidewater --list`` lists them and runs one.
 """
 
 __version__ = "0.1.0"
