@@ -25,7 +25,7 @@ MOST_PASSES = 3
 BUCKET_DOCUMENTS = 20_000
 CHUNK_SLOTS = 20_000
 #: Rounds of the permutation.
-ROUNDS = 24
+ROUNDS = 16
 
 
 def permuted(number: Column, size: Column, key: Column) -> Column:
@@ -120,7 +120,8 @@ def words_taken(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     sizes = saved(_sizes(docs).withColumn("row", F.monotonically_increasing_id()), "mix-sizes")
     targets = saved(source_targets(sizes), "mix-targets")
     lines = source_lines(sizes, targets)
-    times = draw_slots(targets, block_words).groupBy("source_key", "block").agg(F.count("*").alias("times"))
+    # The slots come from a few rows, so Spark takes them for a small table: rule out a broadcast.
+    times = draw_slots(targets, block_words).groupBy("source_key", "block").agg(F.count("*").alias("times")).hint("merge")
     taken = (_blocks_of_documents(lines, block_words).join(times, ["source_key", "block"])
              .groupBy("row").agg(F.sum((F.col("to") - F.col("from")) * F.col("times")).alias("taken")))
     return (sizes.join(taken, "row", "left").join(targets, "source_key")
@@ -138,7 +139,7 @@ def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
     sizes = saved(_sizes(kept.select("row", "doc.doc_id", "doc.source", "doc.text"), "row"), "mix-sizes")
     targets = saved(source_targets(sizes), "mix-targets")
     lines = source_lines(sizes, targets)
-    parts = (_blocks_of_documents(lines, block_words).join(draw_slots(targets, block_words), ["source_key", "block"])
+    parts = (_blocks_of_documents(lines, block_words).join(draw_slots(targets, block_words).hint("merge"), ["source_key", "block"])
              .groupBy("row", "pass", "size").agg(F.sum(F.col("to") - F.col("from")).alias("taken"),
                                                  F.sort_array(F.collect_list(F.struct("from", "to"))).alias("parts")))
     words = F.regexp_extract_all("doc.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
