@@ -89,7 +89,8 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0
                .withColumn("slots", slots).where("slots > 0"))
     chunks = planned.withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(CHUNK_SLOTS).cast("long"))))
     last = F.least(F.col("first") + CHUNK_SLOTS, F.col("slots")) - 1
-    drawn = (chunks.repartition("source_key", "first").withColumn("slot", F.explode(F.sequence("first", last)))
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = (chunks.repartition(tasks, "source_key", "first").withColumn("slot", F.explode(F.sequence("first", last)))
              .withColumn("pass", F.floor(F.col("slot") / F.col("blocks"))))
     key = F.xxhash64(F.lit(seed), "source_key", "pass")
     return drawn.select("source_key", "pass", permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), key).alias("block"),
