@@ -14,15 +14,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.expressions import WORD
 from tidewater.llm.tables import documents, saved
 
-WORD = r"[^\x20\x09-\x0D]+"
+
 BLOCK_WORDS = 64
 SHARD_WORDS = 1_000_000
 #: A source is taken this many times at most.
 MOST_PASSES = 3
 #: Documents whose places are added up in one window, and slots made from one row.
-BUCKET_DOCUMENTS = 20_000
+BUCKET_DOCUMENTS = 2_000
 CHUNK_SLOTS = 20_000
 #: Rounds of the permutation.
 ROUNDS = 16
