@@ -161,7 +161,8 @@ def _links(docs: DataFrame, texts: DataFrame) -> DataFrame:
         return pa.table({"node": nodes[order][other], "root": nodes[order][group[other]]})
 
     one_each = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("binary"))
-    return (one_each.join(placed, "node").withColumn("cell", F.explode("cells")).select("cell", "node", "text")
+    # Candidates grow with the corpus: join by shuffle at any size.
+    return (one_each.join(placed.hint("merge"), "node").withColumn("cell", F.explode("cells")).select("cell", "node", "text")
             .groupBy("cell").applyInArrow(compare, "node long, root long").distinct())
 
 
