@@ -214,7 +214,7 @@ def without_duplicates(docs: DataFrame) -> DataFrame:
     Of repeated rows with that id, one stays. Rows without an id all stay.
     """
     first = duplicate_classes(docs).where("doc_id = class_id").select(F.col("doc_id").alias("first")).distinct()
-    kept = docs.where("doc_id is not null").join(first, F.col("doc_id") == F.col("first"), "left_semi")
+    kept = docs.where("doc_id is not null").join(first, docs["doc_id"] == first["first"], "left_semi")
     return kept.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
 
 
