@@ -72,9 +72,9 @@ def iso_utc(text):
         t = dt.datetime.fromisoformat(text)
     except ValueError:
         return None
-    if t.tzinfo is not None:
-        t = t.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return t
+    if t.tzinfo is None:
+        return None
+    return t.astimezone(dt.timezone.utc).replace(tzinfo=None)
 
 
 def _as_bigint(v):

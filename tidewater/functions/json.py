@@ -1,23 +1,29 @@
 """Strict JSON checks on top of Spark's VARIANT type.
 
 ``try_parse_json`` is a strict parser (no single quotes, no NaN, no duplicate
-keys) but it accepts trailing text after the first value; ``json_object``
-closes that gap for objects. Field types are read with ``schema_of_variant``,
+keys) but it accepts trailing text after the first value; ``with_json`` closes
+that gap. Field types are read with ``schema_of_variant``,
 which tells an absent key (SQL NULL) from a JSON ``null`` (``VOID``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Type names schema_of_variant gives for JSON numbers.
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def parse_json(text: Column) -> Column:
-    """VARIANT of strict JSON text, NULL when the text is not JSON."""
-    return F.try_parse_json(text)
+def with_json(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """``df`` with column ``name``: the VARIANT of text that is exactly one JSON value, else NULL.
+
+    The text is parsed once, as the first element of an array with an end
+    mark. Trailing text moves the mark or closes the array before it.
+    """
+    parsed = df.withColumn("_array", F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end"]'))))
+    single = (get(F.col("_array"), "$[1]", "string") == "#end") & field(F.col("_array"), "$[2]").isNull()
+    return parsed.withColumn(name, F.when(single, field(F.col("_array"), "$[0]"))).drop("_array")
 
 
 def variant_type(value: Column) -> Column:
@@ -25,22 +31,6 @@ def variant_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def is_object(value: Column) -> Column:
-    """True when a VARIANT holds a JSON object."""
-    return variant_type(value).startswith("OBJECT")
-
-
-def ends_as_object(text: Column) -> Column:
-    """True when the text ends with the closing brace of an object."""
-    return F.rtrim(text).endswith("}")
-
-
-def json_object(text: Column) -> Column:
-    """VARIANT of text that is exactly one JSON object, else NULL."""
-    v = parse_json(text)
-    return F.when(is_object(v) & ends_as_object(text), v)
-
-
 def field(value: Column, path: str) -> Column:
     """The VARIANT at a JSON path; SQL NULL when the key is absent."""
     return F.try_variant_get(value, path, "variant")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidewater.functions.parsing import MONEY, float_as_exact_decimal
+from tidewater.functions.parsing import MONEY
 
 
 def line_revenue(price: Column, quantity: Column) -> Column:
@@ -13,13 +13,13 @@ def line_revenue(price: Column, quantity: Column) -> Column:
     return price * quantity
 
 
-def exact_line_revenue(unit_price: Column, quantity: Column) -> Column:
-    """Quantity times the exact decimal a FLOAT price was read from.
+def exact_line_revenue(exact_price: Column, quantity: Column) -> Column:
+    """Quantity times the price as a decimal.
 
     Summing decimals gives the same total in any row order, which a FLOAT or
     DOUBLE sum does not.
     """
-    return quantity.cast("decimal(10,0)") * float_as_exact_decimal(unit_price)
+    return quantity.cast("decimal(10,0)") * exact_price
 
 
 def exact_sum_as_double(revenue: Column) -> Column:

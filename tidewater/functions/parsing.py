@@ -6,15 +6,19 @@ text does not follow the rule, so bad values never stop a batch job.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact decimal type for money: up to 16 integer and 8 fractional digits.
-MONEY = "decimal(24,8)"
+# Exact decimal type for money: up to 17 integer and 10 fractional digits. Times an INT, it just fits a decimal.
+MONEY = "decimal(27,10)"
 
 # Invoice time text: two-digit day and month, one- or two-digit hour.
 INVOICE_TIME_FORMAT = "dd-MM-yyyy H.mm"
 
+ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)$"
+
 # Observation time text of the weather service, seconds optional.
 OBSERVATION_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss]"
 
@@ -41,17 +45,32 @@ def is_signed_long(text: Column) -> Column:
 
 def float_or_nan(text: Column) -> Column:
     """FLOAT of numeric text; 'NaN' gives NaN, other text NULL."""
-    return text.try_cast("float")
+    return F.when(text.rlike(r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)\s*$"), text.try_cast("float"))
 
 
 def invoice_time(text: Column) -> Column:
     """Parse ``dd-MM-yyyy H.mm``; other text and impossible dates give NULL."""
-    return F.try_to_timestamp(text, F.lit(INVOICE_TIME_FORMAT))
+    return F.when(text.rlike(r"^\d\d-\d\d-\d{4} \d\d?\.\d\d$"), F.try_to_timestamp(text, F.lit(INVOICE_TIME_FORMAT)))
 
 
 def iso_timestamp(text: Column) -> Column:
-    """ISO-8601 text with ``Z`` or an offset, with or without a fraction."""
-    return text.try_cast("timestamp")
+    """ISO-8601 date and time with ``Z`` or an offset, with or without a fraction; else NULL."""
+    return F.when(text.rlike(ISO_TIME), text.try_cast("timestamp"))
+
+
+def plain_decimal(number: Column) -> Column:
+    """The shortest decimal text of a DOUBLE, without an exponent: ``1132``, ``12.5``, ``10000000``.
+
+    Numbers that 38 digits can't hold keep their exponent.
+    """
+    text = number.cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    return F.when(digits.try_cast("double") == number, digits).otherwise(text)
+
+
+def utc_literal(moment: dt.datetime) -> Column:
+    """A moment as a TIMESTAMP, whatever zone this process runs in; without a zone it is UTC."""
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc))
 
 
 def observation_time(text: Column) -> Column:
@@ -59,11 +78,6 @@ def observation_time(text: Column) -> Column:
     return F.try_to_timestamp(text, F.lit(OBSERVATION_TIME_FORMAT))
 
 
-def float_as_exact_decimal(value: Column) -> Column:
-    """The decimal a FLOAT was read from.
-
-    A direct FLOAT-to-DECIMAL cast keeps binary noise (38970.01 becomes
-    38970.0117); going through the shortest text form restores the decimal
-    the value was parsed from. NaN and infinities give NULL.
-    """
-    return value.cast("string").try_cast(MONEY)
+def exact_price(text: Column) -> Column:
+    """The decimal that numeric text states; NaN and other text give NULL."""
+    return F.when(float_or_nan(text).isNotNull(), F.trim(text).try_cast(MONEY))

@@ -343,7 +343,7 @@ def dq_daily_check_run(spark: SparkSession, data_dir: str, as_of: dt.date = QUAL
                        now: dt.datetime | None = None) -> DataFrame:
     """Run the configured checks and append them to a result log; returns this run's rows."""
     use_utc(spark)
-    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    now = now or dt.datetime.now(dt.timezone.utc)
     rules = landed_table(spark, data_dir, "dq_rules")
     root = fresh_dir(spark, "dq")
     db = fresh_name("dq")
@@ -357,7 +357,7 @@ def dq_quality_gate(spark: SparkSession, data_dir: str, as_of: dt.date = QUALITY
     """Pass or fail each null and duplicate check against its threshold."""
     use_utc(spark)
     rules = landed_table(spark, data_dir, "dq_rules")
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    now = dt.datetime.now(dt.timezone.utc)
     results = quality.run_checks(_quality_tables(spark, data_dir, rules), quality.rules_from_table(rules),
                                  as_of, now)
     return quality.quality_gate(results, null_threshold, duplicate_threshold)
@@ -366,7 +366,7 @@ def dq_quality_gate(spark: SparkSession, data_dir: str, as_of: dt.date = QUALITY
 def dq_check_backfill(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
     """The configured checks for every day of each table's partition column, in one pass per table."""
     use_utc(spark)
-    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    now = now or dt.datetime.now(dt.timezone.utc)
     rules = landed_table(spark, data_dir, "dq_rules")
     return quality.run_checks_by_day(_quality_tables(spark, data_dir, rules), quality.rules_from_table(rules), now)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions import json as J
+
 ACTION_SCHEMA = "user_id BIGINT, action STRING, timestamp DOUBLE"
 
 
@@ -15,7 +17,9 @@ def parse_actions(messages: DataFrame, payload_col: str = "payload", fail_on_bad
     kept exactly as sent. Malformed JSON stops the job unless
     ``fail_on_bad_json`` is false, in which case its fields are NULL.
     """
-    mode = "FAILFAST" if fail_on_bad_json else "PERMISSIVE"
     text = F.col(payload_col).cast("string")
-    parsed = F.from_json(text, ACTION_SCHEMA, {"mode": mode})
-    return messages.select(parsed.alias("a")).select("a.user_id", "a.action", "a.timestamp")
+    checked = J.with_json(messages.select(text.alias("text")), F.col("text"), "json")
+    malformed = F.raise_error(F.lit("an action message is not one JSON object")) if fail_on_bad_json else F.lit(None)
+    proper = F.when(F.coalesce(J.variant_type(F.col("json")).startswith("OBJECT"), F.lit(False)), F.col("text"))
+    parsed = F.from_json(F.coalesce(proper, malformed.cast("string")), ACTION_SCHEMA, {"mode": "FAILFAST" if fail_on_bad_json else "PERMISSIVE"})
+    return checked.select(parsed.alias("a")).select("a.user_id", "a.action", "a.timestamp")

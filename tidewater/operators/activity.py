@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.parsing import utc_literal
+
 
 def row_count(df: DataFrame) -> DataFrame:
     """One row: ``row_count``."""
@@ -93,7 +95,7 @@ def activity_report(events: DataFrame) -> DataFrame:
     by_user = F.col("g") == 1  # session_id rolled up: a user group
     by_session = F.col("g") == 2
     return per_key.agg(
-        F.sum(F.when(by_user, F.col("n"))).cast("bigint").alias("total_events"),
+        F.coalesce(F.sum(F.when(by_user, F.col("n"))), F.lit(0)).cast("bigint").alias("total_events"),
         F.count(F.when(by_user, 1)).alias("unique_users"),
         F.count(F.when(by_session, 1)).alias("unique_sessions"),
         F.avg(F.when(by_user, F.col("n"))).alias("avg_events_per_user"),
@@ -125,7 +127,7 @@ def activity_statistics(events: DataFrame, k: int = 10) -> dict[str, DataFrame]:
 
 def trailing_interval(df: DataFrame, ts_col: str, interval: str, now) -> DataFrame:
     """Rows with ``ts > now - interval``: strict, and with no upper bound."""
-    return df.where(F.col(ts_col) > F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {interval}"))
+    return df.where(F.col(ts_col) > utc_literal(now) - F.expr(f"INTERVAL {interval}"))
 
 
 def session_durations(events: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def data_lines(content: Column) -> Column:
 
 def parsed_lines(content: Column) -> Column:
     """Array of (id, name, email) text structs, one per data line."""
-    return F.transform(data_lines(content), lambda line: F.from_csv(line, CONTACT_FIELDS))
+    return F.transform(data_lines(content), lambda line: F.from_csv(line, CONTACT_FIELDS, {"escape": '"'}))
 
 
 def _bad_id(row: Column) -> Column:
@@ -64,15 +64,24 @@ def _explode_when(parsed: DataFrame, keep: Column) -> DataFrame:
     return lines.select(*_contact_rows(F.col("r")))
 
 
+def loaded_from(parsed: DataFrame) -> DataFrame:
+    """One row per data line of the uploads that load, of uploads already passed through ``with_parsed``."""
+    return _explode_when(parsed, F.col("bad_lines") == 0)
+
+
 def loaded_contacts(uploads: DataFrame) -> DataFrame:
     """One row per data line of each upload that loads; repeated ids kept."""
-    return _explode_when(with_parsed(uploads), F.col("bad_lines") == 0)
+    return loaded_from(with_parsed(uploads))
+
+
+def failed_from(parsed: DataFrame) -> DataFrame:
+    """``failed_uploads`` of uploads already passed through ``with_parsed``."""
+    return select_where(parsed, F.col("bad_lines") > 0, [F.col("upload_id"), F.col("file_path"), F.col("bad_lines")])
 
 
 def failed_uploads(uploads: DataFrame) -> DataFrame:
     """``upload_id, file_path, bad_lines`` of uploads with a non-integer id."""
-    return select_where(with_parsed(uploads), F.col("bad_lines") > 0,
-                        [F.col("upload_id"), F.col("file_path"), F.col("bad_lines")])
+    return failed_from(with_parsed(uploads))
 
 
 def contacts_or_fail(uploads: DataFrame) -> DataFrame:

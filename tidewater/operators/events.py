@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import json as J
-from tidewater.functions.parsing import iso_timestamp
+from tidewater.functions.parsing import iso_timestamp, plain_decimal
 from tidewater.functions.rows import select_where
 from tidewater.operators.activity import trailing_interval
 
@@ -60,13 +60,12 @@ def check_messages(messages: DataFrame, payload_col: str = "payload") -> DataFra
 
     ``reason`` is the first rule a message breaks: ``invalid_utf8``,
     ``invalid_json``, ``not_object``, ``bad_properties``, ``wrong_type``.
-    The payload is parsed once per row: the parse and its type name are
+    The payload is parsed once per row: the parsed value and its type name are
     computed in projections of their own, which the optimizer keeps apart
     because the verdict refers to them many times.
     """
     text = payload_text(F.col(payload_col))
-    parsed = messages.select("*", F.is_valid_utf8(text).alias("_utf8"), J.ends_as_object(text).alias("_closed"),
-                             J.parse_json(text).alias("_event"))
+    parsed = J.with_json(messages.withColumn("_utf8", F.is_valid_utf8(text)), text, "_event")
     typed_kind = parsed.withColumn("_kind", J.variant_type(F.col("_event")))
     v, kind = F.col("_event"), F.col("_kind")
     obj = kind.startswith("OBJECT")
@@ -78,30 +77,11 @@ def check_messages(messages: DataFrame, payload_col: str = "payload") -> DataFra
     for name in PROPERTY_NUMBER_FIELDS:
         typed = typed & J.is_number_or_null(v, f"$.properties.{name}")
     reason = (F.when(~F.col("_utf8"), F.lit("invalid_utf8"))
-              .when(v.isNull() | (obj & ~F.col("_closed")), F.lit("invalid_json"))
+              .when(v.isNull(), F.lit("invalid_json"))
               .when(~obj, F.lit("not_object"))
               .when(~J.is_object_or_absent(v, "$.properties"), F.lit("bad_properties"))
               .when(~typed, F.lit("wrong_type")))
-    return typed_kind.withColumn("reason", reason).drop("_utf8", "_closed", "_kind")
-
-
-def rejection_reason(payload: Column) -> Column:
-    """The verdict of ``check_messages`` as a single expression, for one-off use."""
-    text = payload_text(payload)
-    v = J.parse_json(text)
-    obj = J.is_object(v)
-    typed = F.lit(True)
-    for name in TOP_TEXT_FIELDS:
-        typed = typed & J.is_text_or_null(v, f"$.{name}")
-    for name in PROPERTY_TEXT_FIELDS:
-        typed = typed & J.is_text_or_null(v, f"$.properties.{name}")
-    for name in PROPERTY_NUMBER_FIELDS:
-        typed = typed & J.is_number_or_null(v, f"$.properties.{name}")
-    return (F.when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
-            .when(v.isNull() | (obj & ~J.ends_as_object(text)), F.lit("invalid_json"))
-            .when(~obj, F.lit("not_object"))
-            .when(~J.is_object_or_absent(v, "$.properties"), F.lit("bad_properties"))
-            .when(~typed, F.lit("wrong_type")))
+    return typed_kind.withColumn("reason", reason).drop("_utf8", "_kind")
 
 
 def with_validation(messages: DataFrame, payload_col: str = "payload") -> DataFrame:
@@ -158,16 +138,14 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     return rejects(check_messages(messages))
 
 
-def to_json_lines(flat: DataFrame) -> DataFrame:
-    """One JSON text per flat event, keeping null fields, microsecond times."""
-    opts = {"ignoreNullFields": "false", "timestampFormat": JSON_TIMESTAMP_FORMAT}
-    return flat.select(F.to_json(F.struct(*[F.col(c) for c in FLAT_NAMES]), opts).alias("line"))
-
-
 def pack_properties(product: Column, price: Column, quantity: Column, country: Column, device_type: Column,
                     page_url: Column, referrer: Column) -> Column:
-    """Properties as a JSON object in fixed key order, keys with NULL left out."""
-    return F.to_json(F.struct(product.alias("product"), price.alias("price"), quantity.alias("quantity"),
+    """Properties as a JSON object in fixed key order, keys with NULL left out.
+
+    A price is written as its shortest plain decimal: ``1132``, not ``1132.0``.
+    """
+    number = F.try_parse_json(plain_decimal(price))
+    return F.to_json(F.struct(product.alias("product"), number.alias("price"), quantity.alias("quantity"),
                               country.alias("country"), device_type.alias("device_type"),
                               page_url.alias("page_url"), referrer.alias("referrer")))
 
@@ -178,9 +156,7 @@ def archive_lines_to_history(lines: DataFrame, day: str, load_id: int, line_col:
     Lines that are not one JSON object are left out. ``event_date`` is the
     archive day (the processing date), not the event's own date.
     """
-    parsed = lines.select("*", J.parse_json(F.col(line_col)).alias("_line"),
-                          J.ends_as_object(F.col(line_col)).alias("_closed"))
-    parsed = parsed.withColumn("_kind", J.variant_type(F.col("_line")))
+    parsed = J.with_json(lines, F.col(line_col), "_line").withColumn("_kind", J.variant_type(F.col("_line")))
     e = F.col("_line")
     cols = [
         J.get(e, "$.event_id", "string").alias("event_id"),
@@ -199,8 +175,7 @@ def archive_lines_to_history(lines: DataFrame, day: str, load_id: int, line_col:
         F.lit(load_id).cast("bigint").alias("load_id"),
         *([F.col("file_name")] if "file_name" in lines.columns else []),
     ]
-    is_object = F.col("_kind").startswith("OBJECT") & F.col("_closed")
-    return select_where(parsed, is_object, cols)
+    return select_where(parsed, F.col("_kind").startswith("OBJECT"), cols)
 
 
 def recent_event_metrics(flat: DataFrame, now, window: str = "1 hour") -> DataFrame:
@@ -220,9 +195,9 @@ def recent_live_metrics(messages: DataFrame, now, window: str = "1 hour") -> Dat
     just the recent events.
     """
     flat = valid_events(messages, F.current_timestamp(), keep=("message_id",))
-    # Copies of a message are identical, so their flat rows are too: a
-    # distinct over id and flat columns removes them with a hash aggregate
-    # that combines partially before the shuffle.
+    # Copies of a message are identical, so a distinct over the id and the
+    # used columns removes them, combining partially before the shuffle.
+    flat = flat.select("message_id", "event_timestamp", "event_type", "price")
     recent = trailing_interval(flat, "event_timestamp", window, now).distinct()
     return recent_event_metrics(recent, now, window)
 
@@ -274,5 +249,6 @@ def events_by_country(flat: DataFrame) -> DataFrame:
 
 def live_events_by_country(messages: DataFrame) -> DataFrame:
     """``events_by_country`` over live rows derived from wire messages, one per message id."""
-    flat = valid_events(messages, F.current_timestamp(), keep=("message_id",)).drop("processing_timestamp")
+    flat = valid_events(messages, F.current_timestamp(), keep=("message_id",))
+    flat = flat.select("message_id", "country", "device_type", "price", "quantity")
     return events_by_country(flat.distinct())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewater.functions.money import exact_line_revenue, exact_sum_as_double
-from tidewater.functions.parsing import digits_int, float_or_nan, invoice_time, signed_int
+from tidewater.functions.parsing import MONEY, digits_int, exact_price, float_or_nan, invoice_time, signed_int
 
 # Raw invoice CSV layout, read by position, every field as text.
 RAW_COLUMNS = ("invoice_no", "stock_code", "description", "quantity", "invoice_date",
@@ -26,6 +26,8 @@ TYPED_COLUMNS = (
     ("Quantity", "int"), ("InvoiceDate", "string"), ("UnitPrice", "float"),
     ("CustomerID", "string"), ("Country", "string"),
 )
+# The price as written, for exact sums; kept in the bronze and silver tables beside their own columns.
+EXACT_PRICE = (("ExactPrice", MONEY),)
 BRONZE_COLUMNS = TYPED_COLUMNS + (("partition_date", "date"), ("InvoiceTimestamp", "timestamp"))
 SILVER_COLUMNS = TYPED_COLUMNS + (
     ("InvoiceTimestamp", "timestamp"), ("year", "int"), ("month", "int"), ("day", "int"),
@@ -54,18 +56,12 @@ def type_lines(raw: DataFrame) -> DataFrame:
         float_or_nan(F.col("unit_price")).alias("UnitPrice"),
         F.col("customer_id").alias("CustomerID"),
         F.col("country").alias("Country"),
+        exact_price(F.col("unit_price")).alias("ExactPrice"),
         ts.alias("InvoiceTimestamp"),
         F.to_date(ts).alias("partition_date"),
     )
 
 
-def with_event_time(df: DataFrame, text_col: str = "InvoiceDate", ts_col: str = "InvoiceTimestamp",
-                    date_col: str = "partition_date") -> DataFrame:
-    """Parse the invoice time text into a timestamp and its day; keeps the text."""
-    ts = invoice_time(F.col(text_col))
-    return df.withColumn(ts_col, ts).withColumn(date_col, F.to_date(F.col(ts_col)))
-
-
 def drop_null_rows(df: DataFrame, cols: tuple[str, ...] = ("Quantity", "UnitPrice")) -> DataFrame:
     """Drop rows where any of ``cols`` is NULL or NaN. Zero and negatives stay."""
     return df.dropna(subset=list(cols))
@@ -93,7 +89,7 @@ def cleanse(bronze: DataFrame) -> DataFrame:
     """
     clean = keep_castable(drop_null_rows(bronze), {"Quantity": "int", "UnitPrice": "double"})
     parts = with_calendar_parts(clean)
-    return parts.select(*[c for c, _ in SILVER_COLUMNS])
+    return parts.select(*[c for c, _ in SILVER_COLUMNS + EXACT_PRICE])
 
 
 def monthly_sales(silver: DataFrame) -> DataFrame:
@@ -105,7 +101,7 @@ def monthly_sales(silver: DataFrame) -> DataFrame:
     """
     return silver.groupBy("year", "month").agg(
         F.sum("Quantity").cast("bigint").alias("total_quantity"),
-        exact_sum_as_double(exact_line_revenue(F.col("UnitPrice"), F.col("Quantity"))).alias("total_revenue"),
+        exact_sum_as_double(exact_line_revenue(F.col("ExactPrice"), F.col("Quantity"))).alias("total_revenue"),
         F.count("InvoiceNo").alias("num_orders"),
     )
 
@@ -114,7 +110,7 @@ def monthly_unique_orders(silver: DataFrame) -> DataFrame:
     """Monthly totals counting distinct invoice numbers."""
     return silver.groupBy("year", "month").agg(
         F.sum("Quantity").cast("bigint").alias("total_quantity"),
-        exact_sum_as_double(exact_line_revenue(F.col("UnitPrice"), F.col("Quantity"))).alias("total_revenue"),
+        exact_sum_as_double(exact_line_revenue(F.col("ExactPrice"), F.col("Quantity"))).alias("total_revenue"),
         F.count_distinct("InvoiceNo").alias("unique_orders"),
     )
 
@@ -133,7 +129,7 @@ def reconcile_gold(silver: DataFrame, gold: DataFrame) -> DataFrame:
     """
     recomputed = silver.groupBy("year", "month").agg(
         F.sum("Quantity").cast("bigint").alias("silver_quantity"),
-        exact_sum_as_double(exact_line_revenue(F.col("UnitPrice"), F.col("Quantity"))).alias("silver_revenue"),
+        exact_sum_as_double(exact_line_revenue(F.col("ExactPrice"), F.col("Quantity"))).alias("silver_revenue"),
     ).select("year", "month", "silver_quantity", F.lit(None).cast("bigint").alias("gold_quantity"),
              "silver_revenue", F.lit(None).cast("double").alias("gold_revenue"), F.lit(1).alias("in_silver"),
              F.lit(0).alias("in_gold"))
@@ -168,7 +164,7 @@ SELECT
   customer_id AS CustomerID, country AS Country,
   CASE WHEN regexp_full_match(invoice_date, '[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{1,2}\.[0-9]{2}')
        THEN try_strptime(invoice_date, '%d-%m-%Y %H.%M') END AS InvoiceTimestamp,
-  TRY_CAST(unit_price AS DECIMAL(24,8)) AS exact_price
+  TRY_CAST(unit_price AS DECIMAL(27,10)) AS exact_price
 FROM invoice_lines
 """
 

@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType, StringType, TimestampNTZType, TimestampType
 
+from tidewater.functions.parsing import utc_literal
+
 log = logging.getLogger(__name__)
 
 KNOWN_CHECKS = ("null_check", "duplicate_check", "range_check")
@@ -74,8 +76,8 @@ def current_partition(df: DataFrame, column: str | None, as_of: dt.date) -> Data
     if isinstance(typ, DateType):
         return df.where(col == day)
     if isinstance(typ, (TimestampType, TimestampNTZType)):
-        start = F.lit(dt.datetime(as_of.year, as_of.month, as_of.day)).cast(typ.simpleString())
-        end = F.lit(dt.datetime(as_of.year, as_of.month, as_of.day) + dt.timedelta(days=1)).cast(typ.simpleString())
+        start = utc_literal(dt.datetime(as_of.year, as_of.month, as_of.day)).cast(typ.simpleString())
+        end = utc_literal(dt.datetime(as_of.year, as_of.month, as_of.day) + dt.timedelta(days=1)).cast(typ.simpleString())
         return df.where((col >= start) & (col < end))
     if isinstance(typ, StringType):
         return df.where(F.to_date(col) == day)
@@ -155,7 +157,7 @@ def run_checks(tables: dict[str, DataFrame], rules: list[Rule], as_of: dt.date,
         F.lit(as_of).alias("partition_date"),
         "check_name", "table_name", "failed_rows", F.col("total_rows").cast("bigint").alias("total_rows"),
         pass_ratio(F.col("total_rows"), F.col("failed_rows")).alias("pass_ratio"),
-        F.lit(now).cast("timestamp").alias("checked_at"),
+        utc_literal(now).alias("checked_at"),
     )
 
 
@@ -213,7 +215,7 @@ def run_checks_by_day(tables: dict[str, DataFrame], rules: list[Rule], now: dt.d
         F.col("_day").alias("partition_date"), "check_name", "table_name", "failed_rows",
         F.col("total_rows").cast("bigint").alias("total_rows"),
         pass_ratio(F.col("total_rows"), F.col("failed_rows")).alias("pass_ratio"),
-        F.lit(now).cast("timestamp").alias("checked_at"))
+        utc_literal(now).alias("checked_at"))
 
 
 def pass_ratio(total: Column, failed: Column) -> Column:

@@ -52,7 +52,7 @@ def unique_customers(sales: DataFrame) -> DataFrame:
 
 
 def normalised_name(col):
-    return F.lower(F.trim(col))
+    return F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
 
 
 def units_sold(sales: DataFrame, product: str) -> DataFrame:

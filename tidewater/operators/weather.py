@@ -28,9 +28,7 @@ def with_observation(responses: DataFrame) -> DataFrame:
 
     The body is parsed once per row, in a projection of its own.
     """
-    parsed = responses.select("*", J.parse_json(F.col("body")).alias("_body"),
-                              J.ends_as_object(F.col("body")).alias("_closed"))
-    parsed = parsed.withColumn("_kind", J.variant_type(F.col("_body")))
+    parsed = J.with_json(responses, F.col("body"), "_body").withColumn("_kind", J.variant_type(F.col("_body")))
     body = F.col("_body")
     cw = "$.current_weather"
     numeric_temp = J.is_number(body, f"{cw}.temperature")
@@ -41,13 +39,13 @@ def with_observation(responses: DataFrame) -> DataFrame:
     fields = parsed.select("*", temperature.alias("temperature"), windspeed.alias("windspeed"),
                            observation_time(time_text).alias("recorded_at"),
                            J.field_type(body, cw).startswith("OBJECT").alias("_has_current"))
-    is_object = F.col("_kind").startswith("OBJECT") & F.col("_closed")
+    is_object = F.col("_kind").startswith("OBJECT")
     complete = (F.col("_has_current") & F.col("temperature").isNotNull() & F.col("windspeed").isNotNull()
                 & F.col("recorded_at").isNotNull())
     reason = (F.when(~F.col("http_status").between(200, 299) | F.col("http_status").isNull(), F.lit("http_error"))
               .when(F.col("_body").isNull() | ~is_object, F.lit("bad_body"))
               .when(~complete, F.lit("missing_field")))
-    return fields.withColumn("reason", reason).drop("_body", "_closed", "_kind", "_has_current")
+    return fields.withColumn("reason", reason).drop("_body", "_kind", "_has_current")
 
 
 def extract_observations_from(checked: DataFrame) -> DataFrame:
@@ -70,14 +68,6 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
     return rejections_from(with_observation(responses))
 
 
-def require_fields(df: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (complete, rejected): rejected if any field is NULL. Zero is valid."""
-    complete = F.lit(True)
-    for c in cols:
-        complete = complete & F.col(c).isNotNull()
-    return df.where(complete), df.where(~complete)
-
-
 def latest_by_location(observations: DataFrame) -> DataFrame:
     """The latest observation of each location (by observation time, then fetch, then id).
 

@@ -21,7 +21,7 @@ def load_csv(spark: SparkSession, path: str, table: str) -> int:
     created from the first file. A row that does not fit fails the load and
     nothing is appended.
     """
-    reader = spark.read.option("header", True).option("mode", "FAILFAST")
+    reader = spark.read.options(header=True, mode="FAILFAST", escape='"')
     if spark.catalog.tableExists(table):
         rows = reader.schema(spark.table(table).schema).csv(path)
         added = append_table(rows, spark, table)
@@ -44,8 +44,7 @@ def start_csv_ingest(spark: SparkSession, folder: str, table: str, schema: Struc
     file is committed; after the file is fixed or removed, a restart resumes
     from the checkpoint.
     """
-    stream: DataFrame = (spark.readStream.schema(schema).option("header", True).option("mode", "FAILFAST")
-                         .option("recursiveFileLookup", True).csv(folder))
+    stream: DataFrame = (spark.readStream.schema(schema).options(header=True, mode="FAILFAST", escape='"', recursiveFileLookup=True).csv(folder))
     writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval or "1 minute")
     return writer.toTable(table)

@@ -45,6 +45,9 @@ def load_event_day(spark: SparkSession, lines: DataFrame, table: str, day: str,
         added = append_table(rows, spark, table)
     elif mode == "replace":
         added = overwrite_partitions(rows, spark, table)
+        if not added:  # the day is empty now: no new row names its partition
+            nothing = spark.createDataFrame([], spark.table(table).drop("event_date").schema)
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (event_date = DATE'{day}') SELECT * FROM {{nothing}}", nothing=nothing)
     else:
         raise ValueError(f"unknown load mode {mode!r}")
     log.info("loaded %d rows for %s; %s now holds %d rows", added, day, table, table_row_count(spark, table))

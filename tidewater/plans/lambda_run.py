@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators import activity
 from tidewater.plans.event_loads import load_event_day
@@ -19,11 +20,11 @@ from tidewater.streaming.common import run_until_caught_up
 
 def run_lambda(spark: SparkSession, messages: DataFrame, root: str, history_table: str,
                day: dt.date | None = None) -> DataFrame:
-    """Fan the message stream out, load ``day``'s archive (default: today, UTC)
+    """Fan the message stream out, load ``day``'s archive (default: the latest day archived)
     into ``history_table`` and return the activity report over the history."""
     run_until_caught_up(event_streams.start_fan_out(
         messages, f"{root}/live", f"{root}/archive", f"{root}/dead_letters", f"{root}/checkpoint"))
-    day = day or dt.datetime.now(dt.timezone.utc).date()
+    day = day or event_streams.read_archive(spark, f"{root}/archive").agg(F.max("archive_date")).first()[0]
     lines = event_streams.read_archive_lines(spark, f"{root}/archive", day.isoformat())
     load_id = int(day.strftime("%Y%m%d")) * 100 + 1
     load_event_day(spark, lines, history_table, day.isoformat(), load_id)

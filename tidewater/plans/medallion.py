@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from tidewater.operators import invoices
 from tidewater.sinks.tables import (
     TableSpec, declare_table, ensure_database, export_parquet, external_table,
-    overwrite_partitions, replace_declared_table, write_partitioned,
+    overwrite_partitions, overwrite_table, replace_declared_table, write_partitioned,
 )
+from tidewater.sources.files import read_csv_typed
 
 
 @dataclass(frozen=True)
@@ -42,13 +43,13 @@ class MedallionConfig:
 
 
 def bronze_spec(cfg: MedallionConfig) -> TableSpec:
-    return TableSpec(cfg.table(cfg.bronze), invoices.BRONZE_COLUMNS, ("partition_date",),
+    return TableSpec(cfg.table(cfg.bronze), invoices.BRONZE_COLUMNS + invoices.EXACT_PRICE, ("partition_date",),
                      comments={"InvoiceTimestamp": "InvoiceDate parsed as dd-MM-yyyy H.mm, UTC"},
                      properties={"layer": "bronze"}, comment="Raw invoice lines, typed")
 
 
 def silver_spec(cfg: MedallionConfig) -> TableSpec:
-    return TableSpec(cfg.table(cfg.silver), invoices.SILVER_COLUMNS, ("partition_date",),
+    return TableSpec(cfg.table(cfg.silver), invoices.SILVER_COLUMNS + invoices.EXACT_PRICE, ("partition_date",),
                      properties={"layer": "silver"}, comment="Cleansed invoice lines")
 
 
@@ -84,9 +85,14 @@ def _versions_root(spark: SparkSession, cfg: MedallionConfig, table: str) -> str
     return f"{location.rstrip('/')}/{table}_versions"
 
 
-def load_silver(spark: SparkSession, cfg: MedallionConfig, days: tuple[str, str] | None = None) -> None:
+def load_silver(spark: SparkSession, cfg: MedallionConfig, days: tuple[str, str] | None = None,
+                full_refresh: bool = False) -> None:
     """Cleanse bronze into silver, replacing only the days in the new rows.
 
+    With ``full_refresh``, all of silver is replaced, so days that bronze no
+    longer has disappear. Bronze files are split by day already: silver is
+    written straight from the scan, without a shuffle.
+
     ``days`` = (start, end) restricts the refresh to that window of
     ``partition_date``; the filter reaches the bronze scan as a partition
     filter, and days outside the window keep their rows.
@@ -97,18 +103,27 @@ def load_silver(spark: SparkSession, cfg: MedallionConfig, days: tuple[str, str]
     if days is not None:
         start, end = days
         bronze = bronze.where(F.col("partition_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    overwrite_partitions(invoices.cleanse(bronze), spark, spec.name)
+    load = overwrite_table if full_refresh and days is None else overwrite_partitions
+    load(invoices.cleanse(bronze), spark, spec.name, rebalance=False)
 
 
-def load_gold(spark: SparkSession, cfg: MedallionConfig) -> None:
-    """Monthly totals from silver, replacing only the months present.
+def load_gold(spark: SparkSession, cfg: MedallionConfig, full_refresh: bool = False) -> None:
+    """Monthly totals from silver, replacing only the months present, or all with ``full_refresh``.
 
     Totals are always computed over whole months of silver.
     """
     spec = gold_spec(cfg)
     declare_table(spark, spec)
     silver = spark.table(cfg.table(cfg.silver))
-    overwrite_partitions(invoices.monthly_sales(silver), spark, spec.name)
+    load = overwrite_table if full_refresh else overwrite_partitions
+    load(invoices.monthly_sales(silver), spark, spec.name)
+
+
+def refresh_from_csv(spark: SparkSession, path: str, cfg: MedallionConfig) -> None:
+    """Rebuild all layers from a CSV export with a header; what it lacks disappears from each."""
+    load_bronze(spark, read_csv_typed(spark, path, invoices.RAW_SCHEMA), cfg)
+    load_silver(spark, cfg, full_refresh=True)
+    load_gold(spark, cfg, full_refresh=True)
 
 
 def run_medallion(spark: SparkSession, raw: DataFrame, cfg: MedallionConfig) -> str:

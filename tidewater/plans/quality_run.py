@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.parsing import utc_literal
 from tidewater.operators import quality
 from tidewater.sinks.tables import TableSpec, append_table, declare_table
 
@@ -24,4 +25,4 @@ def run_daily_checks(spark: SparkSession, rules: DataFrame, tables: dict[str, Da
     results = quality.run_checks(tables, quality.rules_from_table(rules), as_of, now)
     declare_table(spark, results_spec(results_table))
     append_table(results, spark, results_table)
-    return spark.table(results_table).where(F.col("checked_at") == F.lit(now).cast("timestamp"))
+    return spark.table(results_table).where(F.col("checked_at") == utc_literal(now))

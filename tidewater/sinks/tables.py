@@ -95,23 +95,24 @@ def _balanced(df: DataFrame, by: list[str]) -> DataFrame:
     return df.hint("rebalance", *by) if by else df
 
 
-def overwrite_table(df: DataFrame, spark: SparkSession, table: str) -> None:
+def overwrite_table(df: DataFrame, spark: SparkSession, table: str, rebalance: bool = True) -> None:
     """Full refresh: replace every row of the table, all partitions included."""
-    rows = _balanced(conform(df, spark, table), _partition_columns(spark, table))
+    rows = _balanced(conform(df, spark, table), _partition_columns(spark, table) if rebalance else [])
     with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
         rows.write.insertInto(table, overwrite=True)
 
 
-def overwrite_partitions(df: DataFrame, spark: SparkSession, table: str) -> int:
+def overwrite_partitions(df: DataFrame, spark: SparkSession, table: str, rebalance: bool = True) -> int:
     """Replace only the partitions present in ``df``; other partitions stay.
 
     Returns the rows written, observed during the write. The write option
     for dynamic overwrite is ignored by ``insertInto`` on catalog tables,
     which would wipe the other partitions; the session setting is what
-    takes effect, so it is set around the write.
+    takes effect, so it is set around the write. Without ``rebalance``, rows
+    are written as they are split already.
     """
     seen = Observation("overwrite_partitions")
-    rows = _balanced(conform(df, spark, table), _partition_columns(spark, table))
+    rows = _balanced(conform(df, spark, table), _partition_columns(spark, table) if rebalance else [])
     with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.insertInto(table, overwrite=True)
     return int(seen.get.get("rows", 0))

@@ -7,19 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, multi_line: bool = True) -> DataFrame:
     """Read a CSV file or folder with a header, by a fixed schema.
 
     Columns are taken by position. A field that does not fit its type becomes
-    NULL and the row stays (PERMISSIVE), so nothing is dropped on read.
+    NULL and the row stays (PERMISSIVE), so nothing is dropped on read. Quoted
+    fields may hold line breaks; without ``multi_line`` they may not, and one
+    large file is read by several tasks.
     """
-    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
-
-
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file with a header and detected types; a bad row fails."""
-    return (spark.read.option("header", True).option("inferSchema", True)
-            .option("mode", "FAILFAST").csv(path))
+    return spark.read.schema(schema).options(header=True, mode="PERMISSIVE", escape='"', multiLine=multi_line).csv(path)
 
 
 def read_ndjson(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

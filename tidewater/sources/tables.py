@@ -10,25 +10,18 @@ def landed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def landed_stream(spark: SparkSession, data_dir: str, name: str, pattern: str | None = None,
-                  max_files: int | None = 1000) -> DataFrame:
-    """A landed table read as a stream of Parquet files arriving in ``data_dir``.
+def landed_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = 1000) -> DataFrame:
+    """A landed table read as a stream of the Parquet files that arrive.
 
-    The stream watches the folder and takes the files whose names match
-    ``pattern`` (default ``<name>.parquet``); each trigger picks up files
-    that landed since the last one, at most ``max_files`` per micro-batch,
-    so a large backlog is worked off in bounded batches (also under an
-    ``availableNow`` trigger). The schema is taken from the current files
-    once, as a streaming source needs a fixed schema.
+    The table is a folder ``<name>.parquet`` of part files, or one file of
+    that name. Each trigger takes the files that landed since the last one,
+    at most ``max_files`` per micro-batch, so a large backlog is worked off
+    in bounded batches.
     """
-    pattern = pattern or f"{name}.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(data_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    table = landed_table(spark, data_dir, name)
+    reader = spark.readStream.schema(table.schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(data_dir)
-
-
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """A whole catalog table."""
-    return spark.table(name)
+    if any(path.endswith(f"/{name}.parquet") for path in table.inputFiles()[:1]):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

@@ -3,50 +3,36 @@
 from __future__ import annotations
 
 import contextlib
-import datetime as dt
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.session import session_conf
 
 
-def dedup_messages(messages: DataFrame, id_col: str = "message_id", time_col: str = "publish_time",
-                   delay: str = "1 hour") -> DataFrame:
-    """Drop redelivered copies of a message.
+def dedup_messages(messages: DataFrame, id_col: str = "message_id", keep_ids_for: str | None = None) -> DataFrame:
+    """Drop redelivered copies of a message, however late either lands.
 
-    State per id is kept only while the publish-time watermark is within
-    ``delay`` of it, so the state stays bounded on an endless stream. Copies
-    redelivered later than ``delay`` are not caught, and messages published
-    more than ``delay`` behind the newest one seen are dropped as late:
-    choose ``delay`` above the broker's redelivery window. On a batch
-    DataFrame it drops rows equal in everything but the publish time.
+    The stream remembers all ids. With ``keep_ids_for``, such as ``7 days``,
+    it forgets an id that long after the message arrived, which bounds its
+    state; a copy that arrives later still counts as a new message. Messages
+    are never dropped for being late.
     """
-    if not messages.isStreaming:
-        # Copies are the same message again: one row per id and payload.
-        return messages.dropDuplicates([c for c in messages.columns if c != time_col])
-    return messages.withWatermark(time_col, delay).dropDuplicatesWithinWatermark([id_col])
+    if keep_ids_for is None or not messages.isStreaming:
+        return messages.dropDuplicates([id_col])
+    arriving = messages.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", keep_ids_for)
+    return arriving.dropDuplicatesWithinWatermark([id_col]).drop("_arrived_at")
 
 
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet",
-                partition_by: tuple[str, ...] = (), options: dict[str, str] | None = None) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch to its own folder, replacing an earlier attempt."""
-    writer = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    for k, v in (options or {}).items():
-        writer = writer.option(k, v)
-    writer.save(batch_path(root, batch_id))
-
-
-def batch_time() -> dt.datetime:
-    """Processing time of a micro-batch, taken once so all its sinks agree."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
 def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:

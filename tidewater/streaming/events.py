@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tidewater.operators import events as ev
 from tidewater.sources.files import read_archive_day
-from tidewater.streaming.common import batch_time, dedup_messages, state_partitions, write_batch
+from tidewater.streaming.common import dedup_messages, state_partitions, write_batch
 
 ARCHIVE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": ev.JSON_TIMESTAMP_FORMAT}
 
@@ -28,73 +28,76 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 
 def start_speed_layer(messages: DataFrame, table: str, checkpoint: str, available_now: bool = True,
-                      interval: str | None = None, dedup_delay: str = "1 hour",
+                      interval: str | None = None, keep_ids_for: str | None = None,
                       partitions: int | None = None) -> StreamingQuery:
     """Append flat valid events to ``table``, creating it if missing.
 
     The file sink behind the table records each committed batch, so a
     restart neither loses nor repeats rows.
     """
-    flat = ev.valid_events(dedup_messages(messages, delay=dedup_delay), F.current_timestamp())
+    flat = ev.valid_events(dedup_messages(messages, keep_ids_for=keep_ids_for), F.current_timestamp())
     writer = flat.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     with state_partitions(messages, partitions):
         return _trigger(writer, available_now, interval).toTable(table)
 
 
-def archive_frame(flat: DataFrame) -> DataFrame:
-    """Flat events with ``archive_date``, the UTC date of processing."""
-    return flat.withColumn("archive_date", F.to_date(F.col("processing_timestamp")))
+def write_archive_batch(flat: DataFrame, root: str, batch_id: int) -> None:
+    """Add flat events to the archive as ``archive_date=<day>/batch_id=<n>``, in JSON lines.
+
+    The day is the UTC date of processing. Spark keeps a batch's time with
+    its offsets, so a retry has the same day and replaces its own folder.
+    """
+    dated = flat.withColumns({"archive_date": F.to_date("processing_timestamp"), "batch_id": F.lit(batch_id)})
+    (dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**ARCHIVE_OPTIONS)
+     .partitionBy("archive_date", "batch_id").json(root))
 
 
 def start_archive(messages: DataFrame, root: str, checkpoint: str, available_now: bool = True,
-                  interval: str | None = None, dedup_delay: str = "1 hour",
+                  interval: str | None = None, keep_ids_for: str | None = None,
                   partitions: int | None = None) -> StreamingQuery:
-    """Archive valid events as JSON lines under ``batch_id=<n>/archive_date=<day>``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        flat = ev.valid_events(batch, F.lit(batch_time()))
-        write_batch(archive_frame(flat), root, batch_id, "json", ("archive_date",), ARCHIVE_OPTIONS)
-
-    deduped = dedup_messages(messages, delay=dedup_delay)
-    writer = deduped.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    """Archive valid events as JSON lines, one folder per day of processing."""
+    flat = ev.valid_events(dedup_messages(messages, keep_ids_for=keep_ids_for), F.current_timestamp())
+    writer = flat.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: write_archive_batch(batch, root, batch_id))
     with state_partitions(messages, partitions):
         return _trigger(writer, available_now, interval).start()
 
 
 def start_fan_out(messages: DataFrame, live_root: str, archive_root: str, dead_root: str, checkpoint: str,
                   available_now: bool = True, interval: str | None = None,
-                  dedup_delay: str = "1 hour",
+                  keep_ids_for: str | None = None,
                   partitions: int | None = None) -> StreamingQuery:
     """Parse once, then write the live table, the archive and the dead letters.
 
-    The flat valid rows are persisted so live table and archive are written
-    from one parse, and the batch's processing time is one literal, so live
-    and archive rows agree; the rejects take one more pass over the batch. The
-    writes are not atomic together; each replaces its own batch folder, so a
-    retried batch makes every sink whole again.
+    Each batch is kept as flat columns and reason, with the payload of
+    rejects only, and all three sinks are written from that. The writes are
+    not atomic together; each replaces its own batch folder, so a retried
+    batch makes every sink whole again.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = ev.check_messages(batch)
-        flat = ev.flatten(checked, F.lit(batch_time())).persist()
+        batch.persist()
         try:
-            write_batch(flat, live_root, batch_id, "parquet")
-            write_batch(archive_frame(flat), archive_root, batch_id, "json", ("archive_date",), ARCHIVE_OPTIONS)
-            write_batch(ev.rejects(checked), dead_root, batch_id, "parquet")
+            flat = batch.where("reason is null").select(*ev.FLAT_NAMES)
+            write_batch(flat, live_root, batch_id)
+            write_archive_batch(flat, archive_root, batch_id)
+            write_batch(batch.where("reason is not null").select("message_id", "payload", "reason"), dead_root, batch_id)
         finally:
-            flat.unpersist()
+            batch.unpersist()
 
-    deduped = dedup_messages(messages, delay=dedup_delay)
-    writer = deduped.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    checked = ev.check_messages(dedup_messages(messages, keep_ids_for=keep_ids_for))
+    rejected = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
+    parsed = checked.select("message_id", "reason", rejected, *ev.flat_columns(F.current_timestamp()))
+    writer = parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     with state_partitions(messages, partitions):
         return _trigger(writer, available_now, interval).start()
 
 
 def start_dead_letters(messages: DataFrame, root: str, checkpoint: str, available_now: bool = True,
-                       interval: str | None = None, dedup_delay: str = "1 hour",
+                       interval: str | None = None, keep_ids_for: str | None = None,
                        partitions: int | None = None) -> StreamingQuery:
     """Store each rejected message with its payload and reason."""
-    rejects = ev.dead_letters(dedup_messages(messages, delay=dedup_delay))
+    rejects = ev.dead_letters(dedup_messages(messages, keep_ids_for=keep_ids_for))
     writer = rejects.writeStream.outputMode("append").format("parquet").option("path", root) \
         .option("checkpointLocation", checkpoint)
     with state_partitions(messages, partitions):

@@ -15,14 +15,14 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 
 def start_action_ingest(messages: DataFrame, table: str, checkpoint: str, available_now: bool = True,
-                        interval: str | None = None, dedup_delay: str = "1 hour",
+                        interval: str | None = None, keep_ids_for: str | None = None,
                         partitions: int | None = None) -> StreamingQuery:
     """Decode user-action messages and append them to ``table``.
 
     Malformed JSON stops the query; after the input is fixed, a restart
     resumes from the last committed batch.
     """
-    actions = parse_actions(dedup_messages(messages, delay=dedup_delay))
+    actions = parse_actions(dedup_messages(messages, keep_ids_for=keep_ids_for))
     writer = actions.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     with state_partitions(messages, partitions):
         return _trigger(writer, available_now, interval).toTable(table)
@@ -38,8 +38,12 @@ def start_contact_ingest(uploads: DataFrame, contacts_root: str, failed_root: st
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(contacts.loaded_contacts(batch), contacts_root, batch_id)
-        write_batch(contacts.failed_uploads(batch), failed_root, batch_id)
+        parsed = contacts.with_parsed(batch).persist()
+        try:
+            write_batch(contacts.loaded_from(parsed), contacts_root, batch_id)
+            write_batch(contacts.failed_from(parsed), failed_root, batch_id)
+        finally:
+            parsed.unpersist()
 
     writer = uploads.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now, interval).start()
