@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import activity, contacts, events, history, invoices, quality, sales, weather
+from tidewater.operators import actions, activity, contacts, events, history, invoices, quality, sales, weather
 from tidewater.plans import adhoc, event_loads, medallion, quality_run
 from tidewater.session import fresh_dir, fresh_name, use_utc
 from tidewater.sinks.tables import TableSpec, append_table, declare_table, external_partitioned_table
@@ -453,6 +453,48 @@ def landed_file_inventory(spark: SparkSession, data_dir: str, prefix: str = "inc
     return contacts.landed_file_inventory(landed_table(spark, data_dir, "contact_uploads"), prefix)
 
 
+def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily temperature and wind per location, each observation once."""
+    use_utc(spark)
+    return weather.daily_summary(weather.extract_observations(landed_table(spark, data_dir, "weather_responses")))
+
+
+def action_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the user actions into stored counts; returns actions and users per hour and action."""
+    use_utc(spark)
+    root = fresh_dir(spark, "action_counts")
+    run_until_caught_up(ingest.start_action_counts(landed_stream(spark, data_dir, "action_messages"), f"{root}/counts", f"{root}/checkpoint"))
+    return actions.hourly_counts(spark.read.parquet(f"{root}/counts"))
+
+
+def contact_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the contact uploads into stored records; returns the current record of each contact."""
+    use_utc(spark)
+    root = fresh_dir(spark, "contact_master")
+    run_until_caught_up(ingest.start_contact_upsert(landed_stream(spark, data_dir, "contact_uploads"), f"{root}/records", f"{root}/failed", f"{root}/checkpoint"))
+    return contacts.current_records(spark.read.parquet(f"{root}/records")).select("id", "name", "email", "upload_id")
+
+
+def serving_layer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and users per day and event type, from the history and the live events together."""
+    use_utc(spark)
+    live = events.valid_events(landed_table(spark, data_dir, "site_events"), F.current_timestamp())
+    return events.serving_layer_report(_history(spark, data_dir), live)
+
+
+def invoice_late_lines(spark: SparkSession, data_dir: str, days_before: int = 7) -> DataFrame:
+    """Per month, invoice lines dated well before the other lines of their invoice."""
+    use_utc(spark)
+    added = landed_table(spark, data_dir, "invoice_additions").select(*invoices.RAW_COLUMNS)
+    return invoices.late_lines(_raw_invoices(spark, data_dir).union(added), days_before)
+
+
+def dq_results_trend(spark: SparkSession, data_dir: str, n: int = 7) -> DataFrame:
+    """Each logged quality check run with its change and recent mean."""
+    use_utc(spark)
+    return quality.results_trend(landed_table(spark, data_dir, "dq_result_log"), n)
+
+
 # ------------------------------------------------------------ sales
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,3 +23,15 @@ def parse_actions(messages: DataFrame, payload_col: str = "payload", fail_on_bad
     proper = F.when(F.coalesce(J.variant_type(F.col("json")).startswith("OBJECT"), F.lit(False)), F.col("text"))
     parsed = F.from_json(F.coalesce(proper, malformed.cast("string")), ACTION_SCHEMA, {"mode": "FAILFAST" if fail_on_bad_json else "PERMISSIVE"})
     return checked.select(parsed.alias("a")).select("a.user_id", "a.action", "a.timestamp")
+
+
+def counts_by_user(actions: DataFrame) -> DataFrame:
+    """Actions per UTC hour, action and user; those without a time are left out. These counts can be added up."""
+    hour = F.date_trunc("hour", F.timestamp_seconds("timestamp"))
+    return (actions.where("timestamp is not null").groupBy(hour.alias("hour_start"), "action", "user_id")
+            .agg(F.count("*").alias("actions")))
+
+
+def hourly_counts(by_user: DataFrame) -> DataFrame:
+    """Actions and different users per hour and action, from any number of ``counts_by_user``."""
+    return by_user.groupBy("hour_start", "action").agg(F.sum("actions").alias("actions"), F.count_distinct("user_id").alias("users"))

@@ -120,3 +120,20 @@ def landed_file_inventory(uploads: DataFrame, prefix: str) -> DataFrame:
         F.max_by(F.struct("arrived_at", "size_bytes"), F.struct("arrived_at", "upload_id")).alias("v"))
     return (latest.select("file_path", "v.arrived_at", "v.size_bytes")
             .where(F.col("size_bytes") > 0))
+
+
+def latest_records(parsed: DataFrame) -> DataFrame:
+    """Per contact id its last line in the latest upload, of uploads that load; lines without an id are ignored.
+
+    ``version`` tells records of one id apart: the later one is greater.
+    """
+    lines = parsed.select("upload_id", "arrived_at", F.posexplode(F.when(F.col("bad_lines") == 0, F.col("rows"))).alias("line", "r"))
+    records = lines.where("r.id is not null").select(
+        F.col("r.id").cast("bigint").alias("id"), "r.name", "r.email", "upload_id", F.struct("arrived_at", "upload_id", "line").alias("version"))
+    return current_records(records)
+
+
+def current_records(records: DataFrame) -> DataFrame:
+    """The record of greatest ``version`` of each id."""
+    latest = records.groupBy("id").agg(F.max_by(F.struct("name", "email", "upload_id", "version"), "version").alias("r"))
+    return latest.select("id", "r.*")

@@ -252,3 +252,11 @@ def live_events_by_country(messages: DataFrame) -> DataFrame:
     flat = valid_events(messages, F.current_timestamp(), keep=("message_id",))
     flat = flat.select("message_id", "country", "device_type", "price", "quantity")
     return events_by_country(flat.distinct())
+
+
+def serving_layer_report(history: DataFrame, live: DataFrame) -> DataFrame:
+    """Events and users per UTC day and event type over history and live table; each event id counts once."""
+    columns = [F.to_date("event_timestamp").alias("event_day"), F.col("event_type"), F.col("event_id"), F.col("user_id")]
+    both = history.select(*columns).union(live.select(*columns)).where("event_id is not null")
+    return both.groupBy("event_day", "event_type").agg(
+        F.count_distinct("event_id").alias("events"), F.count_distinct("user_id").alias("users"))

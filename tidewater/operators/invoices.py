@@ -152,6 +152,37 @@ def reconcile_gold(silver: DataFrame, gold: DataFrame) -> DataFrame:
                        "gold_revenue", agree.alias("matches"))
 
 
+def late_lines(raw: DataFrame, days_before: int = 7) -> DataFrame:
+    """Per month, the lines dated more than ``days_before`` days before their invoice.
+
+    An invoice has the date of most of its lines; of equally common dates,
+    the latest. Lines are counted per invoice and date first, so an invoice
+    with very many lines is a few rows from there on.
+    """
+    day = F.to_date(invoice_time(F.col("invoice_date")))
+    lines = (raw.where("invoice_no is not null").select("invoice_no", day.alias("day")).where("day is not null")
+             .groupBy("invoice_no", "day").agg(F.count("*").alias("n")))
+    dates = lines.groupBy("invoice_no").agg(F.max_by("day", F.struct("n", "day")).alias("invoice_day"))
+    late = F.date_diff("invoice_day", "day") > days_before
+    return lines.join(dates, "invoice_no").groupBy(F.year("day").alias("year"), F.month("day").alias("month")).agg(
+        F.sum("n").alias("total_lines"), F.sum(F.when(late, F.col("n")).otherwise(0)).alias("late_lines"),
+        F.count_distinct(F.when(late, F.col("invoice_no"))).alias("late_invoices"))
+
+
+LATE_LINES_SQL = """
+WITH lines AS (
+  SELECT invoice_no, CAST(TRY_STRPTIME(invoice_date, '%d-%m-%Y %H.%M') AS DATE) AS day
+  FROM (SELECT invoice_no, invoice_date FROM invoice_lines UNION ALL SELECT invoice_no, invoice_date FROM invoice_additions)
+  WHERE invoice_no IS NOT NULL AND regexp_full_match(invoice_date, '\\d\\d-\\d\\d-\\d{4} \\d\\d?\\.\\d\\d')),
+ranked AS (
+  SELECT invoice_no, day, ROW_NUMBER() OVER (PARTITION BY invoice_no ORDER BY COUNT(*) DESC, day DESC) AS place
+  FROM lines WHERE day IS NOT NULL GROUP BY invoice_no, day)
+SELECT YEAR(l.day) AS year, MONTH(l.day) AS month, COUNT(*) AS total_lines,
+  COUNT(*) FILTER (r.day - l.day > 7) AS late_lines, COUNT(DISTINCT l.invoice_no) FILTER (r.day - l.day > 7) AS late_invoices
+FROM lines l JOIN ranked r ON l.invoice_no = r.invoice_no AND r.place = 1 WHERE l.day IS NOT NULL GROUP BY 1, 2
+"""
+
+
 # DuckDB statements that state what the invoice reports return, over the raw
 # ``invoice_lines`` table; tests compare the Spark jobs with them.
 TYPED_INVOICE_LINES_SQL = r"""

@@ -22,7 +22,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType, StringType, TimestampNTZType, TimestampType
 
@@ -234,3 +234,20 @@ def quality_gate(results: DataFrame, null_threshold: float = 0.1,
     return (results.where(kind != "")
             .select("table_name", "check_name", ratio.alias("failure_ratio"), threshold.alias("threshold"))
             .withColumn("passed", F.col("failure_ratio") <= F.col("threshold")))
+
+
+def results_trend(log_rows: DataFrame, n: int = 7) -> DataFrame:
+    """Every logged run with its change since the check's run before, and the mean ratio of its last ``n`` runs."""
+    runs = Window.partitionBy("table_name", "check_name").orderBy("checked_at", "result_id")
+    return log_rows.select(
+        "result_id", "table_name", "check_name", "partition_date", "checked_at", "pass_ratio",
+        (F.col("pass_ratio") - F.lag("pass_ratio").over(runs)).alias("change"),
+        F.avg("pass_ratio").over(runs.rowsBetween(1 - n, 0)).alias("recent_pass_ratio"))
+
+
+RESULTS_TREND_SQL = """
+SELECT result_id, table_name, check_name, partition_date, checked_at, pass_ratio,
+  pass_ratio - LAG(pass_ratio) OVER runs AS change,
+  AVG(pass_ratio) OVER (PARTITION BY table_name, check_name ORDER BY checked_at, result_id ROWS 6 PRECEDING) AS recent_pass_ratio
+FROM dq_result_log WINDOW runs AS (PARTITION BY table_name, check_name ORDER BY checked_at, result_id)
+"""

@@ -77,3 +77,17 @@ def latest_by_location(observations: DataFrame) -> DataFrame:
     order = F.struct("recorded_at", "fetched_at", "response_id")
     latest = observations.groupBy("location_id").agg(F.max_by(F.struct(*[c for c, _ in OBSERVATION_COLUMNS]), order).alias("o"))
     return latest.select(*[F.col(f"o.{c}").alias(c) for c, _ in OBSERVATION_COLUMNS])
+
+
+def daily_summary(observations: DataFrame) -> DataFrame:
+    """Per location and UTC day of observation: count, temperatures and highest wind.
+
+    Responses of a location with the same time are one observation, with the
+    values fetched last.
+    """
+    once = observations.groupBy("location_id", "recorded_at").agg(
+        F.max_by(F.struct("temperature", "windspeed"), F.struct("fetched_at", "response_id")).alias("last"))
+    return once.groupBy("location_id", F.to_date("recorded_at").alias("day")).agg(
+        F.count("*").alias("observations"), F.min("last.temperature").alias("min_temperature"),
+        F.max("last.temperature").alias("max_temperature"), F.avg("last.temperature").alias("avg_temperature"),
+        F.max("last.windspeed").alias("max_windspeed"))

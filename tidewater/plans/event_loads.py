@@ -12,10 +12,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators import events as ev
+from tidewater.session import fresh_dir
 from tidewater.sinks.tables import (
-    TableSpec, append_evolving, append_table, declare_table, overwrite_partitions, table_row_count,
+    TableSpec, append_evolving, append_table, declare_table, insert_rows, overwrite_partitions, table_row_count,
 )
 
 log = logging.getLogger(__name__)
@@ -65,3 +67,32 @@ def load_event_day_with_lineage(spark: SparkSession, lines: DataFrame, table: st
     rows = ev.archive_lines_to_history(lines.select("line", "file_name"), day, load_id)
     rows = rows.withColumnRenamed("file_name", lineage_col)
     return append_evolving(rows, spark, table)
+
+
+def remove_reloads(spark: SparkSession, table: str) -> int:
+    """Keep only the latest load of each day; returns the days that changed.
+
+    Only partitions with several loads are rewritten. Their remaining rows
+    are written to a folder of their own first, as a table can't be read
+    while it is replaced.
+    """
+    history = spark.table(table)
+    loads = history.groupBy("event_date").agg(F.max("load_id").alias("load_id"), F.min("load_id").alias("first_load"))
+    reloaded = loads.where("load_id > first_load").drop("first_load")
+    staged = fresh_dir(spark, "latest_loads")
+    history.join(reloaded, ["event_date", "load_id"]).write.parquet(staged)
+    latest = spark.read.schema(history.schema).parquet(staged)
+    days = latest.select("event_date").distinct().count()
+    if days:
+        overwrite_partitions(latest, spark, table)
+        spark.catalog.refreshTable(table)
+    return days
+
+
+def set_up_history(spark: SparkSession, table: str, rows: list[tuple]) -> int:
+    """Create the history table if missing, and insert rows given as text, in table order."""
+    declare_history(spark, table)
+    added = insert_rows(spark, table, rows)
+    for day in spark.table(table).groupBy("event_date").count().orderBy("event_date").collect():
+        log.info("%s holds %d rows for %s", table, day["count"], day["event_date"])
+    return added

@@ -18,8 +18,9 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tidewater.session import session_conf
 
@@ -148,9 +149,18 @@ def append_evolving(df: DataFrame, spark: SparkSession, table: str) -> int:
 
 
 def insert_rows(spark: SparkSession, table: str, rows: list[tuple]) -> int:
-    """Append literal rows, converted to the table's types."""
-    schema = spark.table(table).schema
-    return append_table(spark.createDataFrame(rows, schema), spark, table)
+    """Append literal rows, in table order, converted from their text to the table's types.
+
+    A value that doesn't convert fails the insert and changes nothing.
+    """
+    fields = spark.table(table).schema.fields
+    text = spark.createDataFrame([tuple(None if v is None else str(v) for v in row) for row in rows],
+                                 ", ".join(f"`{f.name}` string" for f in fields))
+    def converted(name: str, kind: DataType) -> Column:
+        value = F.col(f"`{name}`").try_cast(kind)
+        bad = F.raise_error(F.concat(F.lit(f"{name} can't hold "), F.col(f"`{name}`"))).cast(kind)
+        return F.when(F.col(f"`{name}`").isNotNull() & value.isNull(), bad).otherwise(value).alias(name)
+    return append_table(text.select(*(converted(f.name, f.dataType) for f in fields)), spark, table)
 
 
 def table_row_count(spark: SparkSession, table: str) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators import contacts, weather
-from tidewater.operators.actions import parse_actions
+from tidewater.operators.actions import counts_by_user, parse_actions
 from tidewater.streaming.common import dedup_messages, state_partitions, write_batch
 
 
@@ -66,3 +66,37 @@ def start_weather_ingest(responses: DataFrame, snapshot_root: str, rejected_root
 
     writer = responses.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now, interval).start()
+
+
+def start_action_counts(messages: DataFrame, counts_root: str, checkpoint: str, available_now: bool = True,
+                        interval: str | None = None, keep_ids_for: str | None = None,
+                        partitions: int | None = None) -> StreamingQuery:
+    """Add each batch's action counts to the stored ones; ``hourly_counts`` sums them up.
+
+    A message counts in its own hour, however late it arrives.
+    """
+    parsed = parse_actions(dedup_messages(messages, keep_ids_for=keep_ids_for))
+    writer = parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: write_batch(counts_by_user(batch), counts_root, batch_id))
+    with state_partitions(messages, partitions):
+        return _trigger(writer, available_now, interval).start()
+
+
+def start_contact_upsert(uploads: DataFrame, records_root: str, failed_root: str, checkpoint: str,
+                         available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Store each batch's latest record per contact id; ``current_records`` of all is the contacts table.
+
+    Records carry their version, so the order in which uploads are read
+    doesn't matter. Uploads that fail are recorded, and the others go on.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = contacts.with_parsed(batch).persist()
+        try:
+            write_batch(contacts.latest_records(parsed), records_root, batch_id)
+            write_batch(contacts.failed_from(parsed), failed_root, batch_id)
+        finally:
+            parsed.unpersist()
+
+    writer = uploads.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, available_now, interval).start()
