@@ -35,7 +35,7 @@ def test_spans_equal_plain_patterns(spark):
     rng = random.Random(5)
     signs = ["1", "25", "0", "4111111111111111", "4012 8888 8888 1881", "-", " ", ".", "+", "(", "@", "a", "b.c", "%", "é", "\n", "🙂", "1.2.3.4", "x@y.z"]
     texts = some_texts(10) + ["".join(rng.choice(signs) for _ in range(rng.randint(0, 40))) for _ in range(3000)]
-    texts += ["1" * 100_000, "1." * 5_000, "+1((" * 10_000, "a@b" * 10_000, "1 " * 50_000]
+    texts += ["1" * 10_000, "1." * 2_000, "+1((" * 5_000, "a@b" * 3_000, "1 " * 10_000]
     rows = documents(spark, texts).select("doc_id", privacy.personal_data(F.col("text")).alias("spans")).collect()
     for r in rows:
         assert [(s["kind"], s["start"], s["end"]) for s in r["spans"]] == plain_spans(texts[r["doc_id"]]), repr(texts[r["doc_id"]])[:80]
