@@ -51,7 +51,7 @@ def use_utc(spark: SparkSession) -> None:
     session sets it, the listing uses one task per core of the cluster.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    if spark.conf.get(_LISTING_PARALLELISM, None) in (None, "10000"):
+    if _LISTING_PARALLELISM not in spark.conf.getAll:
         spark.conf.set(_LISTING_PARALLELISM, str(spark.sparkContext.defaultParallelism))
 
 
@@ -59,7 +59,8 @@ def use_utc(spark: SparkSession) -> None:
 def session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Set SQL settings for the duration of a block, then restore them."""
     keys = dict(settings)
-    before = {k: spark.conf.get(k, None) for k in keys}
+    explicit = spark.conf.getAll
+    before = {k: explicit.get(k) for k in keys}
     for k, v in keys.items():
         spark.conf.set(k, v)
     try:

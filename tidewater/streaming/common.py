@@ -44,7 +44,6 @@ def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
 
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 _ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -61,7 +60,7 @@ def state_partitions(stream: DataFrame, partitions: int | None = None) -> Iterat
     spark = stream.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism
     settings = {"spark.sql.shuffle.partitions": str(n)}
-    if spark.conf.get(_PROVIDER, None) in (None, _DEFAULT_PROVIDER):
+    if _PROVIDER not in spark.conf.getAll:
         # State lives in RocksDB, off the JVM heap, unless the session chose otherwise.
         settings[_PROVIDER] = _ROCKSDB_PROVIDER
     with session_conf(spark, settings):
