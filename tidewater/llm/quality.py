@@ -78,10 +78,10 @@ def rejections(text: Column) -> dict[str, Column]:
     """
     n_words = word_count(text)
     text = F.coalesce(text, F.lit(""))
-    letters = F.regexp_count(text, F.lit(r"\p{L}"))
+    letters = F.length(F.regexp_replace(text, r"[^\p{L}]+", ""))
     return {
         "symbols": symbol_count(text) > 0.1 * n_words,
-        "shouting": F.regexp_count(text, F.lit(r"\p{Lu}")) > 0.4 * letters,
+        "shouting": F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")) > 0.4 * letters,
         "exclamations": F.regexp_count(text, F.lit(r"!")) > 0.2 * n_words,
         "repeated lines": duplicate_lines(text) > 0.3 * F.size(F.split(text, "\n")),
         "word length": word_characters(text) > 30 * n_words,
