@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.hashing import MIX, PRIME, mixed, word_hashes
 from tidewater.llm.tables import documents, saved
 
 SHINGLE_WORDS = 5
@@ -35,35 +36,17 @@ REGISTERS = BANDS * BAND_REGISTERS
 CHUNK_TEXTS = 500
 BATCH_BYTES = 2_000_000
 
-IN_WORD = np.array([c != 0x20 and not 0x09 <= c <= 0x0D for c in range(256)])
-MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * MIX
-    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(32))
-
 
 def shingles(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The different five-word runs of each text: the text's number, a 64-bit hash, and how often it stands there."""
-    letters = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-    inside = IN_WORD[letters]
-    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    ends = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
-    if len(starts) < SHINGLE_WORDS:
+    of_text, words = word_hashes(texts)
+    if len(words) < SHINGLE_WORDS:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    first = np.cumsum(lengths) - lengths
-    place = np.arange(lengths.sum()) - np.repeat(first, lengths)
-    powers = np.cumprod(np.full(int(lengths.max()), 0x100000001B3, np.uint64))
-    words = _mixed(np.add.reduceat((letters[inside] + np.uint64(1)) * powers[place], first))
     runs = np.zeros(len(words) - SHINGLE_WORDS + 1, np.uint64)
     for n in range(SHINGLE_WORDS):
-        runs = runs * np.uint64(0x100000001B3) + words[n:n + len(runs)]
-    of_text = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
+        runs = runs * PRIME + words[n:n + len(runs)]
     whole = of_text[:len(runs)] == of_text[SHINGLE_WORDS - 1:]
-    runs, of_text = _mixed(runs[whole]), of_text[:len(whole)][whole]
+    runs, of_text = mixed(runs[whole]), of_text[:len(whole)][whole]
     order = np.lexsort((runs, of_text))
     runs, of_text = runs[order], of_text[order]
     new = np.flatnonzero((np.diff(runs, prepend=runs[:1] + np.uint64(1)) != 0) | (np.diff(of_text, prepend=-1) != 0))
@@ -77,9 +60,9 @@ def registers(of_text: np.ndarray, runs: np.ndarray, weights: np.ndarray, n_text
     clock, turn = np.zeros(len(runs)), 0
     while len(runs):
         turn += 1
-        drawn = _mixed(runs + np.uint64(turn * int(MIX) % 2**64))
+        drawn = mixed(runs + np.uint64(turn * int(MIX) % 2**64))
         clock = clock - np.log1p(-(drawn >> np.uint64(11)).astype(np.float64) * 2.0**-53) / weights
-        at = of_text * REGISTERS + (_mixed(drawn) % np.uint64(REGISTERS)).astype(np.int64)
+        at = of_text * REGISTERS + (mixed(drawn) % np.uint64(REGISTERS)).astype(np.int64)
         np.minimum.at(times, at, clock)
         first = times[at] == clock
         winner[at[first]] = runs[first]
@@ -94,7 +77,7 @@ def band_keys(texts: Sequence[bytes]) -> list[list[int]]:
     found = registers(of_text, runs, 1 + np.log2(counts), len(texts)).reshape(len(texts), BANDS, BAND_REGISTERS)
     keys = np.zeros((len(texts), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
     for n in range(BAND_REGISTERS):
-        keys = _mixed(keys * MIX + found[:, :, n])
+        keys = mixed(keys * MIX + found[:, :, n])
     long_enough = np.bincount(of_text, minlength=len(texts)) > 0
     return [k if n else [] for k, n in zip(keys.astype(np.int64).tolist(), long_enough)]
 
