@@ -10,7 +10,7 @@ from tests.llm.rows import documents, some_texts, with_clashes
 from tidewater.llm import scoring
 
 
-@pytest.mark.parametrize("group_words", [1_000_000, 3_000])
+@pytest.mark.parametrize("group_words", [scoring.GROUP_WORDS, 3_000])
 def test_scores_equal_brute_force(spark, group_words):
     texts = some_texts()
     docs = with_clashes(documents(spark, texts), "row", "block", "slice", "n")

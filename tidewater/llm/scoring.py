@@ -5,7 +5,7 @@ so that no text vouches for itself. A word's score is the share of its pair
 among the pairs with the word before it, where another document has that pair,
 else a fixed part of the word's own share. The steps:
 
-1. Documents are dealt to blocks of about a million words. The different
+1. Documents are dealt to blocks of about two million words. The different
    n-grams of a block are exploded into slices, by hash, with their counts.
 2. Each slice of the count table adds up its n-grams over all blocks.
 3. The sums are joined to the n-grams of the blocks that have them, and the
@@ -28,7 +28,7 @@ from tidewater.llm.tables import documents
 
 BACKOFF = 0.4
 #: Words of a block of documents, and of a slice of the count table.
-GROUP_WORDS = 1_000_000
+GROUP_WORDS = 2_000_000
 
 
 def ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
