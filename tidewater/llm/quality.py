@@ -12,7 +12,6 @@ from __future__ import annotations
 import time
 from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,8 +122,7 @@ def passes(rules: Mapping[str, Column], order: list[str]) -> Column:
 
 def _sample(docs: DataFrame) -> DataFrame:
     """Some texts, taken from as few files as hold them."""
-    texts = [row["text"] for row in docs.select("text").take(SAMPLE_DOCUMENTS)]
-    return docs.sparkSession.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
+    return docs.sparkSession.createDataFrame(docs.select(F.col("text").cast("string")).take(SAMPLE_DOCUMENTS), "text string")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
