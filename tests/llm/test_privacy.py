@@ -51,6 +51,21 @@ def test_terms_that_reveal_an_entity_go_too(spark):
     assert privacy.sanitised(docs.limit(0)).count() == 0
 
 
+def test_revealing_terms_go_far_from_the_entity_too(spark):
+    far = " ".join(["plain words of no one"] * 10)
+    texts = [f"note{i} Zorro calls jo@x.org about thing{i}" for i in range(4)] + [f"Zorro heads this. {far} jo@x.org wrote case{i}" for i in range(6)]
+    texts += [f"{far} calls about wrote heads this case{i}" for i in range(30)]
+    got = {r["doc_id"]: r["text"] for r in privacy.sanitised(documents(spark, texts)).collect()}
+    assert got == {i: t.replace("Zorro", "[TERM]").replace("jo@x.org", "[EMAIL]") for i, t in enumerate(texts)}
+
+
+def test_words_inside_an_address_do_not_count_as_terms(spark):
+    texts = [f"note{i} support at support@x.org about thing{i}" for i in range(3)] + [f"case{i} support@x.org" for i in range(9)]
+    texts += [f"plain support number{i}" for i in range(6)]
+    got = {r["doc_id"]: r["text"] for r in privacy.sanitised(documents(spark, texts)).collect()}
+    assert all(" support " in got[i] for i in [0, 1, 2, 12])
+
+
 def test_copies_of_one_passage_reveal_nothing(spark):
     docs = documents(spark, ["Rare words around jo@x.org here"] * 20)
     assert {r["text"] for r in privacy.sanitised(docs).collect()} == {"Rare words around [EMAIL] here"}

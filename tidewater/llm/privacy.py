@@ -2,14 +2,17 @@
 
 Email addresses, IP addresses, card and phone numbers are found by pattern.
 Each found value is a protected entity. The corpus then shows which terms
-near an entity reveal it: with P(entity | term) estimated from co-occurrence,
-a term discloses log P(entity | term) - log P(entity) of the entity's
-information. A term that leaves less than one bit of it hidden, in several
-different contexts, is generalised in the documents of that entity as well.
+near an entity may reveal it: with P(entity | term) estimated from the documents
+that hold both, a term discloses log P(entity | term) - log P(entity) of the
+entity's information. A term that stands near the entity in several different
+contexts and leaves less than one bit of it hidden is generalised wherever it
+stands in the documents of that entity.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,26 +82,58 @@ def personal_data(text: Column) -> Column:
     return F.concat(*map(found, PATTERNS))
 
 
+def replaced(text: Column, spans: Column, new: Callable[[Column], Column]) -> Column:
+    """``text`` with ``new(kind)`` in place of every span. Overlapping spans become one, named for the first."""
+    def replace(done: Column, span: Column) -> Column:
+        parts = F.array(F.substr(text, done["end"] + 1, span["start"] - done["end"]), new(span["kind"]))
+        return F.struct(F.greatest(done["end"], span["end"]).alias("end"),
+                        F.when(span["start"] >= done["end"], F.concat(done["parts"], parts)).otherwise(done["parts"]).alias("parts"))
+
+    by_place = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    nothing = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts"))
+    return F.when(F.size(spans) > 0, F.aggregate(by_place, nothing, replace, lambda done: F.concat(
+        F.array_join(done["parts"], ""), F.substr(text, done["end"] + 1)))).otherwise(text)
+
+
 def revealing_terms(docs: DataFrame) -> DataFrame:
-    """Per document with personal data that terms reveal, these terms: ``doc_id, terms``."""
-    def near(text: Column, span: Column) -> Column:
+    """Per document with personal data that terms reveal, these terms: ``doc_id, terms``.
+
+    Terms near an entity are proposed. Whether they reveal it is counted over
+    whole documents, without the words inside personal data.
+    """
+    text = F.col("text")
+
+    def near(span: Column) -> Column:
         before = F.substr(text, F.greatest(F.lit(1), span["start"] + 1 - NEAR), F.least(F.lit(NEAR), span["start"]))
         after = F.substr(text, span["end"] + 1, F.lit(NEAR))
         before = F.when(span["start"] > NEAR, F.regexp_replace(before, r"^[\p{L}\p{N}]+", "")).otherwise(before)
         after = F.when(F.length(after) == NEAR, F.regexp_replace(after, r"[\p{L}\p{N}]+$", "")).otherwise(after)
         return F.array_distinct(F.regexp_extract_all(F.concat(before, F.lit(" "), after), F.lit(TERM), F.lit(0)))
 
-    spans = let(personal_data(F.col("text")), lambda spans: F.transform(spans, lambda s: F.struct(
-        s["kind"].alias("kind"), s["value"].alias("value"), near(F.col("text"), s).alias("terms"))))
-    entities = saved(docs.select("doc_id", F.explode(spans).alias("found")).select("doc_id", "found.*"), "entities")
-    pairs = entities.select("doc_id", "kind", "value", F.xxhash64("terms").alias("context"), F.explode("terms").alias("term"))
-    together = (pairs.groupBy("kind", "value", "term")
-                .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id").alias("both"))
-                .where(F.col("contexts") >= LEAST_CONTEXTS).withColumn("key", F.xxhash64("term")))
-    in_text = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), lambda t: F.xxhash64(t)))
-    frequency = docs.select(F.explode(in_text).alias("key")).groupBy("key").agg(F.count("*").alias("alone"))
-    revealing = together.join(frequency, "key").where(F.col("both") >= DISCLOSURE * F.col("alone"))
-    return (pairs.join(revealing.select("kind", "value", "term"), ["kind", "value", "term"])
+    def keys(spans: Column) -> Column:
+        terms = F.regexp_extract_all(replaced(text, spans, lambda kind: F.lit(" ")), F.lit(TERM), F.lit(0))
+        return F.array_distinct(F.transform(terms, lambda t: F.xxhash64(t)))
+
+    def marked(spans: Column) -> Column:
+        found = F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["value"].alias("value"), near(s).alias("terms")))
+        return F.when(F.size(spans) > 0, F.array(F.struct(found.alias("found"), keys(spans).alias("keys"))))
+
+    holders = saved(docs.withColumn("row", F.monotonically_increasing_id())
+                    .select("row", "doc_id", F.explode(let(personal_data(text), marked)).alias("of")).select("row", "doc_id", "of.*"), "entities")
+    entities = holders.select("row", F.explode("found").alias("found")).select("row", "found.*")
+    held = entities.select("row", "kind", "value").distinct()
+    near_terms = (entities.select("kind", "value", F.xxhash64("terms").alias("context"), F.explode("terms").alias("term"))
+                  .groupBy("kind", "value", "term").agg(F.count_distinct("context").alias("contexts"))
+                  .where(F.col("contexts") >= LEAST_CONTEXTS).withColumn("key", F.xxhash64("term")))
+    frequency = docs.select(F.explode(let(personal_data(text), keys)).alias("key")).groupBy("key").agg(F.count("*").alias("alone"))
+    # A term in more than twice as many documents as the entity can't reveal it.
+    proposed = (near_terms.join(frequency, "key").join(held.groupBy("kind", "value").agg(F.count("*").alias("holders")), ["kind", "value"])
+                .where(F.col("holders") >= DISCLOSURE * F.col("alone")).select("key", "kind", "value", "term", "alone"))
+    together = saved(holders.select("row", "doc_id", F.explode("keys").alias("key")).join(proposed, "key")
+                     .join(held, ["row", "kind", "value"]).select("doc_id", "kind", "value", "term", "alone"), "terms-with-entities")
+    revealing = (together.groupBy("kind", "value", "term", "alone").agg(F.count("*").alias("both"))
+                 .where(F.col("both") >= DISCLOSURE * F.col("alone")).select("kind", "value", "term"))
+    return (together.join(revealing, ["kind", "value", "term"])
             .groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms")))
 
 
@@ -122,19 +157,8 @@ def sanitised(docs: DataFrame) -> DataFrame:
 
     Overlapping spans become one, named for the first. Other text stays as it is.
     """
-    text = F.col("doc.text")
-
-    def replace(done: Column, span: Column) -> Column:
-        new = F.array(F.substr(text, done["end"] + 1, span["start"] - done["end"]), F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
-        return F.struct(F.greatest(done["end"], span["end"]).alias("end"),
-                        F.when(span["start"] >= done["end"], F.concat(done["parts"], new)).otherwise(done["parts"]).alias("parts"))
-
-    by_place = F.sort_array(F.transform(F.concat("base", "terms"), lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    nothing = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts"))
-    cleaned = F.aggregate(by_place, nothing, replace, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substr(text, done["end"] + 1)))
-    changed = F.when(F.size("base") + F.size("terms") > 0, cleaned).otherwise(text)
-    return with_spans(docs).select(F.col("doc").withField("text", changed).alias("doc")).select("doc.*")
+    cleaned = replaced(F.col("doc.text"), F.concat("base", "terms"), lambda kind: F.concat(F.lit("["), F.upper(kind), F.lit("]")))
+    return with_spans(docs).select(F.col("doc").withField("text", cleaned).alias("doc")).select("doc.*")
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
