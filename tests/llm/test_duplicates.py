@@ -73,3 +73,14 @@ def test_registers_agree_as_often_as_texts_do():
         same = duplicates.registers(of_text, runs, counts.astype(float), 2)
         share.append((same[0] == same[1]).mean() - len(a & b) / len(a | b))
     assert abs(sum(share) / len(share)) < 0.03
+
+
+def test_blocks_repeated_in_one_text_hide_no_pair():
+    rng = random.Random(11)
+    missed = 0
+    for _ in range(500):
+        text = sentence(rng, 204, 10**6)
+        other = text + f" {sentence(rng, 40, 10**6)}" * 10
+        a, b = duplicates.band_keys([text.encode(), other.encode()])
+        missed += not set(a) & set(b)
+    assert missed <= 2

@@ -4,10 +4,11 @@ Two texts are near duplicates when they share at least 0.8 of their different
 runs of five words. The steps:
 
 1. Texts with the same words in the same order are one text from here on.
-2. Every five-word run of a text arrives at random times, the more often the
-   heavier it is, each time at a random register; a register keeps whose
-   arrival was first. Runs whose next arrival is later than all registers'
-   first ones are done early.
+2. Every different five-word run of a text arrives at random times, each time
+   at a random register; a register keeps whose arrival was first. All runs
+   weigh the same, however often a text repeats them, as they do in the
+   similarity. Runs whose next arrival is later than all registers' first ones
+   are done early.
 3. Registers are joined in bands. Texts that agree in a band are candidates.
 4. All candidates of a band are compared exactly, in cells of bounded size.
 5. Linked texts form classes, named for their smallest ``doc_id``.
@@ -73,8 +74,8 @@ def registers(of_text: np.ndarray, runs: np.ndarray, weights: np.ndarray, n_text
 
 def band_keys(texts: Sequence[bytes]) -> list[list[int]]:
     """The bands of each text as 64-bit keys; none for a text of fewer than five words."""
-    of_text, runs, counts = shingles(texts)
-    found = registers(of_text, runs, 1 + np.log2(counts), len(texts)).reshape(len(texts), BANDS, BAND_REGISTERS)
+    of_text, runs, _ = shingles(texts)
+    found = registers(of_text, runs, np.ones(len(runs)), len(texts)).reshape(len(texts), BANDS, BAND_REGISTERS)
     keys = np.zeros((len(texts), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
     for n in range(BAND_REGISTERS):
         keys = mixed(keys * MIX + found[:, :, n])
