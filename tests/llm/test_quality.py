@@ -47,6 +47,15 @@ def test_verdicts(spark):
     assert [r["doc_id"] for r in report] == [0, len(bad) + 1]
 
 
+def test_a_short_line_said_twice_rejects_no_long_text(spark):
+    long = " ".join(f"{w}{'abcdefgh'[i]}" for i in range(8) for w in GOOD.split())
+    menu = "\n".join(f"{long.split()[i]}\nRead the whole story" for i in range(12))
+    texts = [f"Chapter one.\n{long}\nChapter one.", menu]
+    rows = documents(spark, texts).select(quality.rejections(F.col("text"))["repeated lines"]).collect()
+    assert [r[0] for r in rows] == [False, True]
+    assert [r["doc_id"] for r in quality.keep_good(documents(spark, texts)).collect()] == [0]
+
+
 def test_rules_run_by_rejections_per_cost_and_stop_early(spark):
     rules = {"never": F.lit(False), "always": F.lit(True)}
     assert quality.cascade_order(spark.range(10), rules) == ["always", "never"]

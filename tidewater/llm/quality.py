@@ -37,10 +37,22 @@ def symbol_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(f"[{SYMBOLS}]")), F.lit(0)).cast("long")
 
 
+def _lines(text: Column) -> Column:
+    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike(WORD))
+
+
 def duplicate_lines(text: Column) -> Column:
     """Lines with a word that are equal to an earlier line."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike(WORD))
-    return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
+    return let(_lines(text), lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
+
+
+def duplicate_line_share(text: Column) -> Column:
+    """The share of the lines' characters that stands in lines equal to an earlier one."""
+    def share(lines: Column) -> Column:
+        different = F.array_distinct(lines)
+        return F.when(F.size(different) < F.size(lines), 1 - F.length(F.array_join(different, "")) / F.length(F.array_join(lines, ""))).otherwise(0.0)
+
+    return let(_lines(text), share)
 
 
 def repeated_words(text: Column) -> Column:
@@ -73,7 +85,7 @@ def rejections(text: Column) -> dict[str, Column]:
 
     They look for text with symbols strewn in, tables and menus, shouting,
     lines said again and again, and strings that are no words. A share is
-    taken of the text's words or letters, so rules apply to any length.
+    taken of the text's words or characters, so rules apply to any length.
     """
     n_words = word_count(text)
     text = F.coalesce(text, F.lit(""))
@@ -82,7 +94,7 @@ def rejections(text: Column) -> dict[str, Column]:
         "symbols": symbol_count(text) > 0.1 * n_words,
         "shouting": F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")) > 0.4 * letters,
         "exclamations": F.regexp_count(text, F.lit(r"!")) > 0.2 * n_words,
-        "repeated lines": duplicate_lines(text) > 0.3 * F.size(F.split(text, "\n")),
+        "repeated lines": duplicate_line_share(text) > 0.3,
         "word length": word_characters(text) > 30 * n_words,
         "no letters": letters < n_words,
     }
