@@ -40,6 +40,24 @@ def test_notices(spark):
     assert [sorted(f["label"] for f in rows[i]["found"]) for i in range(len(cases))] == list(cases.values())
 
 
+def test_short_names(spark):
+    cases = {
+        "This program is free software (GPLv3).": ["gpl-3.0"],
+        "License: GPL-2.0-or-later": ["gpl-2.0"],
+        "The library is LGPL, the server AGPLv3.": ["agpl-3.0", "lgpl"],
+        "License: LGPL-2.1+": ["lgpl-2.1"],
+        "License :: Apache-2.0": ["apache-2.0"],
+        "Code is licensed under Apache 2.0.": ["apache-2.0"],
+        "An MIT-licensed parser": ["mit"],
+        "Released under MIT.": ["mit"],
+        "Dual licensed under MIT or MPL 2.0": ["mit", "mpl-2.0"],
+        "Text is available under CC BY-SA.": ["cc-by-sa"],
+        "She studied at MIT and runs Apache 2.0.52; the EPL match ended 2-0 on BSD.": [],
+    }
+    rows = scanned(spark, list(cases))
+    assert [sorted(f["label"] for f in rows[i]["found"]) for i in range(len(cases))] == list(cases.values())
+
+
 def test_contained_detections_are_dropped():
     rules = licenses.read_rules()
     assert sum(map(len, rules.values())) > 150

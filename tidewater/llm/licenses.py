@@ -74,6 +74,79 @@ cc-by-nc-4.0 | commons | creative commons attribution non ?commercial(?: license
 cc-by-nc-sa-4.0 | commons | creative commons attribution non ?commercial share ?alike(?: license)? 4 0(?: international)?
 """
 
+#: Short names that tell of a license wherever they stand: label | keyword | name.
+SHORT_NAMES = r"""
+gpl | gpl | (?:gnu )?gpl
+gpl-1.0 | gpl | (?:gnu )?gpl(?: version)? ?v? ?1(?: 0)?(?: only| or later| or any later version)?
+gpl-2.0 | gpl | (?:gnu )?gpl(?: version)? ?v? ?2(?: 0)?(?: only| or later| or any later version)?
+gpl-3.0 | gpl | (?:gnu )?gpl(?: version)? ?v? ?3(?: 0)?(?: only| or later| or any later version)?
+lgpl | lgpl | (?:gnu )?lgpl
+lgpl-2.0 | lgpl | (?:gnu )?lgpl(?: version)? ?v? ?2(?: 0)?(?: only| or later| or any later version)?
+lgpl-2.1 | lgpl | (?:gnu )?lgpl(?: version)? ?v? ?2 1(?: only| or later| or any later version)?
+lgpl-3.0 | lgpl | (?:gnu )?lgpl(?: version)? ?v? ?3(?: 0)?(?: only| or later| or any later version)?
+agpl | agpl | (?:gnu )?agpl
+agpl-3.0 | agpl | (?:gnu )?agpl(?: version)? ?v? ?3(?: 0)?(?: only| or later| or any later version)?
+gfdl | gfdl | (?:gnu )?gfdl(?: 1 [123])?
+apache-2.0 | apache | apache(?: version)? ?v?2(?: 0)?(?! (?:[0-9]|http|web|server|module))
+apache-2.0 | asl 2 | asl 2 0
+apache | apache licen | apache licen[cs]ed
+mit | mit licen | (?:mit|expat|x11) licen[cs]ed
+mit | expat | expat license
+mit | x11 | x11 license
+bsd | bsd licen | bsd licen[cs]ed
+mpl-1.1 | mpl | mpl ?v?1 1
+mpl-2.0 | mpl | mpl ?v?2(?: 0)?
+cddl-1.0 | cddl | cddl(?: ?v?1(?: 0)?)?
+eupl-1.2 | eupl | eupl(?: ?v?1 2)?
+odbl-1.0 | odbl | odbl(?: ?v?1 0)?
+0bsd | 0bsd | 0bsd
+sspl-1.0 | sspl | sspl(?: ?v?1(?: 0)?)?
+sspl-1.0 | server side public | server side public license(?:(?: version)? v?1(?: 0)?)?
+busl-1.1 | busl | busl 1 1
+busl-1.1 | business source | business source license(?: 1 1)?
+ms-pl | microsoft public | microsoft public license(?: ms pl)?
+ms-rl | microsoft reciprocal | microsoft reciprocal license(?: ms rl)?
+afl-3.0 | academic free | academic free license(?:(?: version)? v?3(?: 0)?)?
+osl-3.0 | open software | open software license(?:(?: version)? v?3(?: 0)?)?
+ecl-2.0 | educational community | educational community license(?:(?: version)? 2 0)?
+cpl-1.0 | common public | common public license(?:(?: version)? v?1 0)?
+upl-1.0 | universal permissive | universal permissive license(?:(?: version)? v?1 0)?
+lppl-1.3c | latex project | latex project public license(?:(?: version)? 1 3c?)?
+elastic-2.0 | elastic license | elastic license(?: ?v?2(?: 0)?)?
+ncsa | ncsa | (?:university of illinois )?ncsa open source license
+php-3.01 | php license | php license(?:(?: version)? v?3 01)?
+openssl | openssl license | openssl license
+ruby | ruby license | ruby license
+vim | vim license | vim license
+json | json license | json license
+zpl-2.1 | zope public | zope public license(?:(?: version)? 2 1)?
+"""
+
+#: Short names that mean other things too, and a license only where something is licensed under them: label | keyword | name.
+NAMES_AFTER_UNDER = r"""
+mit | mit | mit
+isc | under | isc
+bsd | bsd | bsd
+apache | apache | apache
+zlib | zlib | zlib
+epl-1.0 | epl | epl ?v?1(?: 0)?
+epl-2.0 | epl | epl ?v?2(?: 0)?
+bsl-1.0 | bsl | bsl 1 0
+bsl-1.0 | boost | boost(?: 1 0)?
+afl-3.0 | afl | afl ?v?3(?: 0)?
+osl-3.0 | osl | osl ?v?3(?: 0)?
+upl-1.0 | upl | upl(?: 1 0)?
+ofl-1.1 | ofl | (?:sil )?ofl(?: 1 1)?
+artistic-2.0 | artistic | artistic 2 0
+ms-pl | ms pl | ms pl
+cc-by | cc by | cc by
+cc-by-sa | cc by sa | cc by sa
+cc-by-nc | cc by nc | cc by nc
+cc-by-nd | cc by nd | cc by nd
+cc-by-nc-sa | cc by nc sa | cc by nc sa
+cc-by-nc-nd | cc by nc nd | cc by nc nd
+"""
+
 #: Sentences of license texts and notices: label | keyword | words.
 SENTENCES = r"""
 mit | hereby granted free | permission is hereby granted free of charge to any person obtaining a copy of this software
@@ -119,6 +192,11 @@ def read_rules() -> dict[str, list[Rule]]:
         for priority, relevance, form in FORMS:
             identifier = " ".join(re.findall("[a-z0-9]+", label))
             add("spdx license" if "{label}" in form else keyword, label, priority, relevance, form.format(name=name, label=identifier))
+    for names, forms in ((SHORT_NAMES, FORMS[:3]), (NAMES_AFTER_UNDER, FORMS[1:2])):
+        for line in names.strip().splitlines():
+            label, keyword, name = line.split(" | ")
+            for priority, relevance, form in forms:
+                add(keyword, label, priority, relevance, form.format(name=name))
     for line in SENTENCES.strip().splitlines():
         label, keyword, words = line.split(" | ")
         add(keyword, label, 4, 1.0, words)
