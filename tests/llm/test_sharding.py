@@ -36,3 +36,14 @@ def test_every_row_is_placed(spark):
     table = sharding.fill_table(NAMES, 2003)
     assert all(r["shard"] == NAMES[table[r["slot"]]] for r in rows)
     assert sharding.place(docs.limit(0), ["doc_id"]).count() == 0
+
+
+def test_whole_rows_reach_their_shards(spark, tmp_path):
+    docs = documents(spark, some_texts(100))
+    docs = docs.union(docs.limit(5))
+    sharding.write_shards(docs, ["doc_id"], str(tmp_path / "shards"), NAMES, 2003)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert written.columns == [*docs.columns, "shard"]
+    assert Counter(map(tuple, written.drop("shard").collect())) == Counter(map(tuple, docs.collect()))
+    shard_of = {(r["doc_id"], r["shard"]) for r in sharding.place(docs, ["doc_id"], NAMES, 2003).collect()}
+    assert {(r["doc_id"], r["shard"]) for r in written.collect()} == shard_of

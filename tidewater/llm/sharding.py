@@ -49,19 +49,26 @@ def fill_table(shards: Sequence[str], size: int = TABLE_SIZE) -> list[int]:
 
 
 def place(df: DataFrame, key: Sequence[str], shards: Sequence[str] = SHARDS, size: int = TABLE_SIZE) -> DataFrame:
-    """The key columns of every row with its ``slot`` and ``shard``.
+    """Every row of ``df``, all columns kept, with its ``slot`` and ``shard``.
 
-    Only the key columns are read. Rows with equal keys go to one shard; a
-    null is a key like any other. The broadcast table has ``size`` rows,
-    whatever the size of ``df``.
+    Columns of these two names are replaced. Rows with equal keys go to one
+    shard; a null is a key like any other. The broadcast table has ``size``
+    rows, whatever the size of ``df``.
     """
     spark = df.sparkSession
     table = spark.createDataFrame([(slot, shards[shard]) for slot, shard in enumerate(fill_table(shards, size))],
                                   "slot int, shard string")
-    placed = df.select(*key, F.pmod(F.xxhash64(*key), F.lit(size)).cast("int").alias("slot"))
-    return placed.join(F.broadcast(table), "slot").select(*key, "slot", "shard")
+    columns = [c for c in df.columns if c not in ("slot", "shard")]
+    placed = df.select(*columns, F.pmod(F.xxhash64(*key), F.lit(size)).cast("int").alias("slot"))
+    return placed.join(F.broadcast(table), "slot").select(*columns, "slot", "shard")
+
+
+def write_shards(df: DataFrame, key: Sequence[str], path: str, shards: Sequence[str] = SHARDS, size: int = TABLE_SIZE) -> None:
+    """Write the rows of ``df`` as Parquet to one folder for each shard below ``path``, which must not exist yet."""
+    placed = place(df, key, shards, size).drop("slot")
+    placed.hint("rebalance", F.col("shard")).write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document: ``doc_id, slot, shard``."""
-    return place(documents(spark, data_dir), ["doc_id"])
+    return place(documents(spark, data_dir), ["doc_id"]).select("doc_id", "slot", "shard")
