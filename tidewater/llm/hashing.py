@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -17,17 +18,46 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All words in their order: the number of the text that each stands in, and its 64-bit hash."""
-    letters = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-    inside = IN_WORD[letters]
+def located_words(letters: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words in their order: where each starts, its length in bytes, and its 64-bit hash."""
+    inside = in_word[letters]
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
     if not len(starts):
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    ends = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
+        return starts, lengths, np.zeros(0, np.uint64)
     first = np.cumsum(lengths) - lengths
     place = np.arange(lengths.sum()) - np.repeat(first, lengths)
     powers = np.cumprod(np.full(int(lengths.max()), PRIME))
-    words = mixed(np.add.reduceat((letters[inside] + np.uint64(1)) * powers[place], first))
+    return starts, lengths, mixed(np.add.reduceat((letters[inside] + np.uint64(1)) * powers[place], first))
+
+
+def word_hashes(texts: Sequence[bytes], in_word: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray]:
+    """All words in their order: the number of the text that each stands in, and its 64-bit hash."""
+    starts, _, words = located_words(np.frombuffer(b"\n".join(texts) + b"\n", np.uint8), in_word)
+    if not len(starts):
+        return np.zeros(0, np.int64), words
+    ends = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
     return np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0)), words
+
+
+def parts(texts: Iterable[bytes], size: int, border: re.Pattern[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
+    """The texts in groups of about ``size`` bytes, each with its number.
+
+    A longer text is cut where ``border`` matches next, so that its parts follow
+    each other in several groups.
+    """
+    numbers, group, held = [], [], 0
+    for number, text in enumerate(texts):
+        start = 0
+        while start < len(text) or not start:
+            cut = border.search(text, start + size)
+            end = cut.start() if cut else len(text)
+            numbers.append(number)
+            group.append(text[start:end])
+            held += end - start
+            start = max(end, 1)
+            if held >= size:
+                yield numbers, group
+                numbers, group, held = [], [], 0
+    if group:
+        yield numbers, group
