@@ -59,6 +59,14 @@ def test_revealing_terms_go_far_from_the_entity_too(spark):
     assert got == {i: t.replace("Zorro", "[TERM]").replace("jo@x.org", "[EMAIL]") for i, t in enumerate(texts)}
 
 
+def test_ordinary_words_next_to_an_address_in_most_documents_stay(spark):
+    rng = random.Random(4)
+    plain = ["and", "the", "were", "here", "they", "Write", "some", "note"]
+    texts = [" ".join(rng.sample(plain, 6)) + f" about thing{i}" + ("." if i % 4 == 0 else ". Write to info@x.org") for i in range(40)]
+    got = {r["doc_id"]: r["text"] for r in privacy.sanitised(documents(spark, texts)).collect()}
+    assert got == {i: t.replace("info@x.org", "[EMAIL]") for i, t in enumerate(texts)}
+
+
 def test_words_inside_an_address_do_not_count_as_terms(spark):
     texts = [f"note{i} support at support@x.org about thing{i}" for i in range(3)] + [f"case{i} support@x.org" for i in range(9)]
     texts += [f"plain support number{i}" for i in range(6)]

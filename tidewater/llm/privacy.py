@@ -5,8 +5,9 @@ Each found value is a protected entity. The corpus then shows which terms
 near an entity may reveal it: with P(entity | term) estimated from the documents
 that hold both, a term discloses log P(entity | term) - log P(entity) of the
 entity's information. A term that stands near the entity in several different
-contexts and leaves less than one bit of it hidden is generalised wherever it
-stands in the documents of that entity.
+contexts, discloses at least one bit of it and leaves less than one bit hidden is
+generalised wherever it stands in the documents of that entity. Ordinary words
+next to an address that most documents hold disclose nothing, so they stay.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ TERM = r"[\p{L}\p{N}]{3,}"
 NEAR = 100
 #: Least P(entity | term) of a revealing term: one bit is left hidden.
 DISCLOSURE = 0.5
+#: Least log2 P(entity | term) - log2 P(entity) of a revealing term.
+GAINED_BITS = 1
 #: Different contexts in which a term must stand near the entity. Copies of one passage count once.
 LEAST_CONTEXTS = 3
 
@@ -125,14 +128,16 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
     near_terms = (entities.select("kind", "value", F.xxhash64("terms").alias("context"), F.explode("terms").alias("term"))
                   .groupBy("kind", "value", "term").agg(F.count_distinct("context").alias("contexts"))
                   .where(F.col("contexts") >= LEAST_CONTEXTS).withColumn("key", F.xxhash64("term")))
+    n_docs = docs.count()
     frequency = docs.select(F.explode(let(personal_data(text), keys)).alias("key")).groupBy("key").agg(F.count("*").alias("alone"))
-    # A term in more than twice as many documents as the entity can't reveal it.
+    # Documents that must hold both: a term in more than twice as many documents as the entity can't reveal it.
+    needed = F.greatest(DISCLOSURE * F.col("alone"), 2**GAINED_BITS * F.col("holders") / n_docs * F.col("alone"))
     proposed = (near_terms.join(frequency, "key").join(held.groupBy("kind", "value").agg(F.count("*").alias("holders")), ["kind", "value"])
-                .where(F.col("holders") >= DISCLOSURE * F.col("alone")).select("key", "kind", "value", "term", "alone"))
+                .withColumn("needed", needed).where("least(holders, alone) >= needed").select("key", "kind", "value", "term", "needed"))
     together = saved(holders.select("row", "doc_id", F.explode("keys").alias("key")).join(proposed, "key")
-                     .join(held, ["row", "kind", "value"]).select("doc_id", "kind", "value", "term", "alone"), "terms-with-entities")
-    revealing = (together.groupBy("kind", "value", "term", "alone").agg(F.count("*").alias("both"))
-                 .where(F.col("both") >= DISCLOSURE * F.col("alone")).select("kind", "value", "term"))
+                     .join(held, ["row", "kind", "value"]).select("doc_id", "kind", "value", "term", "needed"), "terms-with-entities")
+    revealing = (together.groupBy("kind", "value", "term", "needed").agg(F.count("*").alias("both"))
+                 .where("both >= needed").select("kind", "value", "term"))
     return (together.join(revealing, ["kind", "value", "term"])
             .groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms")))
 
