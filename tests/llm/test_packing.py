@@ -29,6 +29,14 @@ def test_encoder_gives_the_tokenizers_ids(tokenizer):
         assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("space", [" ", "\t", "\n", "\u3000", " \n\t"])
+def test_encoder_survives_very_long_white_space(tokenizer, space):
+    with open(VOCABULARY, encoding="utf-8") as file:
+        encode = packing.byte_level_encoder(file.read())
+    for text in ("a" + space * 2_000_000 + "b", space * 12_000, "é " + space * 12_000 + "'s" + space * 12_000 + "<|endoftext|>x"):
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_sequences_hold_every_document(spark, tokenizer):
     import numpy as np
 

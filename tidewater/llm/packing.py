@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -31,6 +32,9 @@ BATCH_DOCUMENTS = 256
 #: The split pattern of the byte-level vocabulary.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: White space longer than the split pattern can go through.
+LONG_SPACE = re.compile("[\\t-\\r\\x20\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,}")
+
 PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
@@ -49,7 +53,19 @@ def byte_level_encoder(vocabulary: str):
     special = {t["content"]: t["id"] for t in content["added_tokens"]}
     ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in content["model"]["vocab"].items() if token not in special}
     encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: encoding.encode(text, allowed_special="all", disallowed_special=())
+    unsplit = tiktoken.Encoding("unsplit", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        ids, done = [], 0
+        for space in LONG_SPACE.finditer(text):
+            # White space is one part for the pattern, but for a last character that goes with the word behind it.
+            end = space.end() - (space.end() < len(text) and not text.startswith(tuple(special), space.end()))
+            ids += encoding.encode(text[done:space.start()], allowed_special="all", disallowed_special=())
+            ids += unsplit.encode_ordinary(text[space.start():end])
+            done = end
+        return ids + encoding.encode(text[done:], allowed_special="all", disallowed_special=())
+
+    return encode
 
 
 class OpenSequences:
