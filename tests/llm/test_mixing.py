@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import SCHEMA, documents, some_texts, with_clashes
 from tidewater.llm import mixing
@@ -66,9 +67,15 @@ def test_mixed_rows_hold_the_words_taken(docs):
     assert sum(words.values()) == sum(taken.values())
 
 
-def test_permutation_is_one(spark):
-    from pyspark.sql import functions as F
+def test_small_sources_come_near_their_targets(spark):
+    sizes = {"a": 12_000, "b": 300, "c": 300, "d": 129, "e": 40_000}
+    docs = documents(spark, [f"w{i} " * 3 for i in range(sum(sizes.values()) // 3)], [s for s, n in sizes.items() for _ in range(n // 3)])
+    taken = {r["source"]: r["n"] for r in mixing.mixed_documents(docs, 1024).groupBy("source").agg(F.sum(F.regexp_count("text", F.lit("w"))).alias("n")).collect()}
+    for source, target in targets(sizes).items():
+        assert taken[source] == pytest.approx(target, rel=0.05)
+
 
+def test_permutation_is_one(spark):
     for size in (1, 2, 7, 1000):
         got = spark.range(size).select(mixing.permuted(F.col("id"), F.lit(size), F.lit(5))).collect()
         assert sorted(r[0] for r in got) == list(range(size))

@@ -1,7 +1,7 @@
 """Mixing sources to target weights.
 
-The words of each source form one line, cut into blocks of fixed length. Each
-source gets as many slots of the mix as its target holds blocks. Every slot
+The words of each source form one line, cut into blocks of fixed length, which
+is shorter for a source of few words so that its target can be met. Each source gets as many slots of the mix as its target holds blocks. Every slot
 draws its output shard, so that the sources' counts in a shard are
 multinomial while each source's total meets its target. A slot's number is
 mapped to a block by a pseudorandom permutation of the source's block
@@ -20,6 +20,8 @@ from tidewater.llm.tables import documents, saved
 
 BLOCK_WORDS = 64
 SHARD_WORDS = 1_000_000
+#: A source whose target is below this many blocks has shorter ones.
+LEAST_SLOTS = 40
 #: A source is taken this many times at most.
 MOST_PASSES = 3
 #: Documents whose places are added up in one window, and slots made from one row.
@@ -65,6 +67,12 @@ def source_targets(sizes: DataFrame) -> DataFrame:
             .select("source_key", "source_size", F.least(most.cast("double"), F.col("reached") * F.col("weight")).alias("target"), "n_docs"))
 
 
+def with_block_length(targets: DataFrame, block_words: int) -> DataFrame:
+    """``targets`` with the words of a block in each source, ``block_words`` at most."""
+    fitting = F.greatest(F.lit(1), F.least(F.lit(block_words), F.floor(F.col("target") / LEAST_SLOTS)))
+    return targets.withColumn("block_words", fitting.cast("long"))
+
+
 def source_lines(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """``sizes`` with each document's place ``start`` on its source's line of words.
 
@@ -81,9 +89,9 @@ def source_lines(sizes: DataFrame, targets: DataFrame) -> DataFrame:
             .drop("bucket", "base", "reach", "n_docs"))
 
 
-def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
+def draw_slots(targets: DataFrame, seed: int = 0) -> DataFrame:
     """The mix: ``source_key, pass, block, shard``, one row per slot."""
-    blocks = F.ceil(F.col("source_size") / block_words)
+    blocks = F.ceil(F.col("source_size") / F.col("block_words"))
     slots = F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("long")
     shards = F.greatest(F.lit(1), F.ceil(F.sum("source_size").over(Window.partitionBy()) / SHARD_WORDS))
     planned = (targets.withColumn("shards", shards).where("source_size > 0").withColumn("blocks", blocks)
@@ -103,9 +111,9 @@ def _sizes(docs: DataFrame, *more: str) -> DataFrame:
                        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
 
 
-def _blocks_of_documents(lines: DataFrame, block_words: int) -> DataFrame:
+def _blocks_of_documents(lines: DataFrame) -> DataFrame:
     """One row for each block that a document has words in, with their number."""
-    end = F.col("start") + F.col("size")
+    end, block_words = F.col("start") + F.col("size"), F.col("block_words")
     spans = lines.withColumn("block", F.explode(F.when(F.col("size") > 0, F.sequence(
         F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words)))))
     return (spans.withColumn("from", F.greatest(F.col("start"), F.col("block") * block_words) - F.col("start"))
@@ -120,11 +128,11 @@ def words_taken(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     over the same files gives the same mix.
     """
     sizes = saved(_sizes(docs).withColumn("row", F.monotonically_increasing_id()), "mix-sizes")
-    targets = saved(source_targets(sizes), "mix-targets")
+    targets = saved(with_block_length(source_targets(sizes), block_words), "mix-targets")
     lines = source_lines(sizes, targets)
     # The slots come from a few rows, so Spark takes them for a small table: rule out a broadcast.
-    times = draw_slots(targets, block_words).groupBy("source_key", "block").agg(F.count("*").alias("times")).hint("merge")
-    taken = (_blocks_of_documents(lines, block_words).join(times, ["source_key", "block"])
+    times = draw_slots(targets).groupBy("source_key", "block").agg(F.count("*").alias("times")).hint("merge")
+    taken = (_blocks_of_documents(lines).join(times, ["source_key", "block"])
              .groupBy("row").agg(F.sum((F.col("to") - F.col("from")) * F.col("times")).alias("taken")))
     return (sizes.join(taken, "row", "left").join(targets, "source_key")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken")))
@@ -139,9 +147,9 @@ def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
     """
     kept = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "mix-documents")
     sizes = saved(_sizes(kept.select("row", "doc.doc_id", "doc.source", "doc.text"), "row"), "mix-sizes")
-    targets = saved(source_targets(sizes), "mix-targets")
+    targets = saved(with_block_length(source_targets(sizes), block_words), "mix-targets")
     lines = source_lines(sizes, targets)
-    parts = (_blocks_of_documents(lines, block_words).join(draw_slots(targets, block_words).hint("merge"), ["source_key", "block"])
+    parts = (_blocks_of_documents(lines).join(draw_slots(targets).hint("merge"), ["source_key", "block"])
              .groupBy("row", "pass", "size").agg(F.sum(F.col("to") - F.col("from")).alias("taken"),
                                                  F.sort_array(F.collect_list(F.struct("from", "to"))).alias("parts")))
     words = F.regexp_extract_all("doc.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
