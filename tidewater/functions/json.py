@@ -19,10 +19,11 @@ def with_json(df: DataFrame, text: Column, name: str) -> DataFrame:
     """``df`` with column ``name``: the VARIANT of text that is exactly one JSON value, else NULL.
 
     The text is parsed once, as the first element of an array with an end
-    mark. Trailing text moves the mark or closes the array before it.
+    mark. Trailing text moves the mark or closes the array before it. The mark
+    is a digest of the text, so no text can hold its own mark.
     """
-    parsed = df.withColumn("_array", F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end"]'))))
-    single = (get(F.col("_array"), "$[1]", "string") == "#end") & field(F.col("_array"), "$[2]").isNull()
+    parsed = df.withColumn("_array", F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]'))))
+    single = get(F.col("_array"), "$[1]", "string") == F.md5(text)
     return parsed.withColumn(name, F.when(single, field(F.col("_array"), "$[0]"))).drop("_array")
 
 

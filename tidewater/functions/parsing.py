@@ -17,7 +17,7 @@ MONEY = "decimal(27,10)"
 # Invoice time text: two-digit day and month, one- or two-digit hour.
 INVOICE_TIME_FORMAT = "dd-MM-yyyy H.mm"
 
-ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)$"
+ISO_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)\z"
 
 # Observation time text of the weather service, seconds optional.
 OBSERVATION_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss]"
@@ -25,32 +25,32 @@ OBSERVATION_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss]"
 
 def digits_int(text: Column) -> Column:
     """INT when the text is only digits, else NULL (also on overflow)."""
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int"))
 
 
 def signed_int(text: Column) -> Column:
     """INT when the text is digits with an optional leading minus, else NULL."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("int"))
 
 
 def signed_long(text: Column) -> Column:
     """BIGINT when the text is digits with an optional leading minus, else NULL."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def is_signed_long(text: Column) -> Column:
     """True when the text is an integer that fits in BIGINT."""
-    return text.rlike(r"^-?[0-9]+$") & text.try_cast("bigint").isNotNull()
+    return text.rlike(r"^-?[0-9]+\z") & text.try_cast("bigint").isNotNull()
 
 
 def float_or_nan(text: Column) -> Column:
     """FLOAT of numeric text; 'NaN' gives NaN, other text NULL."""
-    return F.when(text.rlike(r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)\s*$"), text.try_cast("float"))
+    return F.when(text.rlike(r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)\s*\z"), text.try_cast("float"))
 
 
 def invoice_time(text: Column) -> Column:
     """Parse ``dd-MM-yyyy H.mm``; other text and impossible dates give NULL."""
-    return F.when(text.rlike(r"^\d\d-\d\d-\d{4} \d\d?\.\d\d$"), F.try_to_timestamp(text, F.lit(INVOICE_TIME_FORMAT)))
+    return F.when(text.rlike(r"^\d\d-\d\d-\d{4} \d\d?\.\d\d\z"), F.try_to_timestamp(text, F.lit(INVOICE_TIME_FORMAT)))
 
 
 def iso_timestamp(text: Column) -> Column:
