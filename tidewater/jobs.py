@@ -14,9 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import actions, activity, contacts, events, history, invoices, quality, sales, weather
+from tidewater.operators import activity, contacts, customers, events, history, invoices, journeys, quality, sales, weather
 from tidewater.plans import adhoc, event_loads, medallion, quality_run
 from tidewater.session import fresh_dir, fresh_name, use_utc
+from tidewater.sinks.keyed import KeyedTable
 from tidewater.sinks.tables import TableSpec, append_table, declare_table, external_partitioned_table
 from tidewater.sources.tables import landed_stream, landed_table
 from tidewater.streaming import events as event_streams
@@ -460,19 +461,86 @@ def weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def action_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the user actions into stored counts; returns actions and users per hour and action."""
+    """Stream the user actions into a stored table of actions and users per hour and action; returns it."""
     use_utc(spark)
     root = fresh_dir(spark, "action_counts")
     run_until_caught_up(ingest.start_action_counts(landed_stream(spark, data_dir, "action_messages"), f"{root}/counts", f"{root}/checkpoint"))
-    return actions.hourly_counts(spark.read.parquet(f"{root}/counts"))
+    return ingest.action_tables(spark, f"{root}/counts")[1].read()
 
 
 def contact_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the contact uploads into stored records; returns the current record of each contact."""
+    """Stream the contact uploads into the stored contacts table; returns the current record of each contact."""
     use_utc(spark)
     root = fresh_dir(spark, "contact_master")
-    run_until_caught_up(ingest.start_contact_upsert(landed_stream(spark, data_dir, "contact_uploads"), f"{root}/records", f"{root}/failed", f"{root}/checkpoint"))
-    return contacts.current_records(spark.read.parquet(f"{root}/records")).select("id", "name", "email", "upload_id")
+    records = KeyedTable(spark, f"{root}/records", contacts.RECORDS, ["id"])
+    run_until_caught_up(ingest.start_contact_upsert(landed_stream(spark, data_dir, "contact_uploads"), records, f"{root}/failed", f"{root}/checkpoint"))
+    return records.read().select("id", "name", "email", "upload_id")
+
+
+def contact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts of different ids that share an email."""
+    return contacts.shared_emails(landed_table(spark, data_dir, "contact_directory"))
+
+
+def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed_table(spark, data_dir, "customer_profiles").unionByName(landed_table(spark, data_dir, "customer_profile_updates"))
+
+
+def customer_profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per customer, gaps of the latest one filled from earlier ones."""
+    return customers.merged_profiles(_profiles(spark, data_dir))
+
+
+def customer_profile_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of each customer as versions with the period in which each was valid."""
+    return customers.profile_versions(_profiles(spark, data_dir))
+
+
+def customer_similar_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers of one country who may have been entered twice, as their names differ by one edit at most."""
+    return customers.similar_names(_profiles(spark, data_dir))
+
+
+def event_inactivity_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Stream the site events into a stored table of user sessions, which end by inactivity; returns it."""
+    use_utc(spark)
+    root = fresh_dir(spark, "sessions")
+    sessions = KeyedTable(spark, f"{root}/sessions", journeys.SESSION_COLUMNS, ["user_id"])
+    run_until_caught_up(ingest.start_session_updates(_event_messages(spark, data_dir), sessions, f"{root}/checkpoint", gap_minutes))
+    return sessions.read()
+
+
+def order_preceding_views(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataFrame:
+    """Each order with the products its user viewed in the ``minutes`` before."""
+    use_utc(spark)
+    parsed = events.valid_events(landed_table(spark, data_dir, "site_events"), F.current_timestamp(), keep=("message_id",))
+    # Orders and views both start from these rows: parse the messages once.
+    path = fresh_dir(spark, "orders_and_views")
+    (parsed.select("message_id", "event_type", "user_id", "event_timestamp", "product").where("event_type in ('order_placed', 'product_view')")
+     .distinct().write.parquet(path))
+    found = journeys.preceding_views(spark.read.parquet(path), minutes)
+    return found.select("order_id", "user_id", "ordered_at", "ordered_product", "view_id", "viewed_at", "viewed_product")
+
+
+def event_funnel(spark: SparkSession, data_dir: str, steps: tuple[str, ...] = ("product_view", "cart_add", "order_placed"),
+                 hours: int = 24) -> DataFrame:
+    """How many users go from a product view to the cart and on to an order within a day."""
+    use_utc(spark)
+    return journeys.funnel(_history(spark, data_dir), steps, hours)
+
+
+def event_active_users_by_range(spark: SparkSession, data_dir: str, ranges: list[tuple[dt.date, dt.date]] | None = None) -> DataFrame:
+    """Active users of ranges of days, by default the 1, 7 and 28 days up to each day, from stored daily summaries."""
+    use_utc(spark)
+    daily = event_loads.renew_daily_users(_history(spark, data_dir), fresh_dir(spark, "daily_users"))
+    wanted = activity.trailing_ranges(daily) if ranges is None else spark.createDataFrame(ranges, "first_day date, last_day date")
+    return activity.active_users(wanted, daily)
+
+
+def invoice_addition_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each added invoice line with the last price its product was sold at before."""
+    use_utc(spark)
+    return invoices.last_sale_prices(landed_table(spark, data_dir, "invoice_additions"), _raw_invoices(spark, data_dir))
 
 
 def serving_layer_report(spark: SparkSession, data_dir: str) -> DataFrame:

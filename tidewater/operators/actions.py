@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tidewater.functions import json as J
 
 ACTION_SCHEMA = "user_id BIGINT, action STRING, timestamp DOUBLE"
+USER_COUNTS = "hour_start timestamp, action string, user_id long, actions long"
+HOURLY_COUNTS = "hour_start timestamp, action string, actions long, users long"
 
 
 def parse_actions(messages: DataFrame, payload_col: str = "payload", fail_on_bad_json: bool = True) -> DataFrame:
@@ -32,6 +34,11 @@ def counts_by_user(actions: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("actions")))
 
 
+def added_up(by_user: DataFrame) -> DataFrame:
+    """One row per hour, action and user from any number of ``counts_by_user``."""
+    return by_user.groupBy("hour_start", "action", "user_id").agg(F.sum("actions").alias("actions"))
+
+
 def hourly_counts(by_user: DataFrame) -> DataFrame:
     """Actions and different users per hour and action, from any number of ``counts_by_user``."""
     return by_user.groupBy("hour_start", "action").agg(F.sum("actions").alias("actions"), F.count_distinct("user_id").alias("users"))

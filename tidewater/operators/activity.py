@@ -14,6 +14,29 @@ from pyspark.sql import functions as F
 from tidewater.functions.parsing import utc_literal
 
 
+#: 2**14 registers estimate a number of users within 1 % (standard error).
+SKETCH_SIZE = 14
+
+
+def daily_users(events: DataFrame) -> DataFrame:
+    """Per ``event_date`` a sketch of its users, which can be merged with those of other days."""
+    return events.groupBy("event_date").agg(F.hll_sketch_agg("user_id", F.lit(SKETCH_SIZE)).alias("users"))
+
+
+def trailing_ranges(days: DataFrame, lengths: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """For every ``event_date`` the ranges of so many days that end with it: ``first_day, last_day``."""
+    length = F.explode(F.array(*map(F.lit, lengths)))
+    return (days.select("event_date").distinct().where("event_date is not null").select(F.col("event_date").alias("last_day"), length.alias("n"))
+            .select(F.date_sub("last_day", F.col("n") - 1).alias("first_day"), "last_day"))
+
+
+def active_users(ranges: DataFrame, daily: DataFrame) -> DataFrame:
+    """Estimated users of each range of days, from the sketches of ``daily_users``: ``first_day, last_day, approx_users``."""
+    days = ranges.distinct().withColumn("event_date", F.explode(F.sequence("first_day", "last_day")))
+    merged = days.join(daily, "event_date", "left").groupBy("first_day", "last_day").agg(F.hll_union_agg("users").alias("users"))
+    return merged.select("first_day", "last_day", F.coalesce(F.hll_sketch_estimate("users"), F.lit(0)).cast("long").alias("approx_users"))
+
+
 def row_count(df: DataFrame) -> DataFrame:
     """One row: ``row_count``."""
     return df.agg(F.count(F.lit(1)).alias("row_count"))

@@ -19,6 +19,8 @@ from tidewater.functions.parsing import is_signed_long
 from tidewater.functions.rows import select_where
 
 CONTACT_FIELDS = "id STRING, name STRING, email STRING"
+RECORDS = ("id long, name string, email string, upload_id long, "
+           "version struct<arrived_at: timestamp, upload_id: long, line: int>")
 CONTACT_COLUMNS = (("upload_id", "bigint"), ("id", "bigint"), ("name", "string"), ("email", "string"))
 
 
@@ -122,6 +124,18 @@ def landed_file_inventory(uploads: DataFrame, prefix: str) -> DataFrame:
             .where(F.col("size_bytes") > 0))
 
 
+def shared_emails(directory: DataFrame) -> DataFrame:
+    """Contacts whose email other ones have too: ``contact_id, name, email, contacts``.
+
+    Emails compare, and are returned, in lower case and without outer white
+    space. Null and blank ones match nothing.
+    """
+    email = F.regexp_replace(F.lower("email"), r"^\s+|\s+\z", "")
+    known = directory.select("contact_id", "name", email.alias("email")).where("email != ''")
+    shared = known.groupBy("email").agg(F.count("*").alias("contacts")).where("contacts > 1")
+    return known.join(shared, "email").select("contact_id", "name", "email", "contacts")
+
+
 def latest_records(parsed: DataFrame) -> DataFrame:
     """Per contact id its last line in the latest upload, of uploads that load; lines without an id are ignored.
 

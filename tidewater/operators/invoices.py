@@ -8,7 +8,7 @@ a load; silver drops only lines without a usable quantity or price.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -152,6 +152,30 @@ def reconcile_gold(silver: DataFrame, gold: DataFrame) -> DataFrame:
                        "gold_revenue", agree.alias("matches"))
 
 
+def last_sale_prices(added: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each added line with the last price its product was sold at before.
+
+    Both are raw lines. Returns ``invoice_no, stock_code, added_at, unit_price,
+    last_price, last_sold_at``, one row per added line. Of several lines at one
+    time, the highest price counts; only numeric prices above 0 do.
+
+    Sales and added lines are reduced to one row per product and minute before
+    they are put in order, so a product with very many lines is no more rows than
+    there are minutes.
+    """
+    number = F.when(float_or_nan(F.col("unit_price")).isNotNull(), F.trim("unit_price").try_cast("double"))
+    price = F.when(~F.isnan(number), number)
+    sold = (lines.select("stock_code", invoice_time(F.col("invoice_date")).alias("at"), price.alias("price")).where("at is not null and price > 0")
+            .groupBy("stock_code", "at").agg(F.max("price").alias("price")))
+    asked = added.select("invoice_no", "stock_code", invoice_time(F.col("invoice_date")).alias("added_at"), price.alias("unit_price"))
+    times = asked.where("added_at is not null").select("stock_code", F.col("added_at").alias("at"), F.lit(None).cast("double").alias("price")).distinct()
+    before = Window.partitionBy("stock_code").orderBy(F.unix_seconds("at")).rangeBetween(Window.unboundedPreceding, -1)
+    last = F.max(F.when(F.col("price").isNotNull(), F.struct("at", "price"))).over(before)
+    found = (sold.union(times).withColumn("last", last).where("price is null and last is not null")
+             .select("stock_code", F.col("at").alias("added_at"), F.col("last.price").alias("last_price"), F.col("last.at").alias("last_sold_at")))
+    return asked.join(found, ["stock_code", "added_at"], "left").select("invoice_no", "stock_code", "added_at", "unit_price", "last_price", "last_sold_at")
+
+
 def late_lines(raw: DataFrame, days_before: int = 7) -> DataFrame:
     """Per month, the lines dated more than ``days_before`` days before their invoice.
 

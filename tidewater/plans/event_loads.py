@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators import activity
 from tidewater.operators import events as ev
 from tidewater.session import fresh_dir
 from tidewater.sinks.tables import (
@@ -96,3 +97,12 @@ def set_up_history(spark: SparkSession, table: str, rows: list[tuple]) -> int:
     for day in spark.table(table).groupBy("event_date").count().orderBy("event_date").collect():
         log.info("%s holds %d rows for %s", table, day["count"], day["event_date"])
     return added
+
+
+def renew_daily_users(events: DataFrame, root: str) -> DataFrame:
+    """Store a summary of the users of each ``event_date`` in ``events`` below ``root``; returns all that are stored.
+
+    A day loaded again renews its own summary only.
+    """
+    (activity.daily_users(events).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(root))
+    return events.sparkSession.read.schema("users binary, event_date date").parquet(root)

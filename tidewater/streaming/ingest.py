@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.operators import contacts, weather
-from tidewater.operators.actions import counts_by_user, parse_actions
+from tidewater.operators import actions, contacts, events, journeys, weather
+from tidewater.operators.actions import parse_actions
+from tidewater.sinks.keyed import KeyedTable
 from tidewater.streaming.common import dedup_messages, state_partitions, write_batch
 
 
@@ -68,23 +70,54 @@ def start_weather_ingest(responses: DataFrame, snapshot_root: str, rejected_root
     return _trigger(writer, available_now, interval).start()
 
 
-def start_action_counts(messages: DataFrame, counts_root: str, checkpoint: str, available_now: bool = True,
+def action_tables(spark: SparkSession, root: str) -> tuple[KeyedTable, KeyedTable]:
+    """The stored counts per user and hour, and those per hour, both split by hour."""
+    return (KeyedTable(spark, f"{root}/by_user", actions.USER_COUNTS, ["hour_start"]),
+            KeyedTable(spark, f"{root}/by_hour", actions.HOURLY_COUNTS, ["hour_start"]))
+
+
+def start_action_counts(messages: DataFrame, root: str, checkpoint: str, available_now: bool = True,
                         interval: str | None = None, keep_ids_for: str | None = None,
                         partitions: int | None = None) -> StreamingQuery:
-    """Add each batch's action counts to the stored ones; ``hourly_counts`` sums them up.
+    """Keep the hourly counts of ``action_tables`` up to date.
 
-    A message counts in its own hour, however late it arrives.
+    A message counts in its own hour, however late it arrives. The counts per
+    user tell which users of an hour are new.
     """
+    by_user, by_hour = action_tables(messages.sparkSession, root)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changed = by_user.update(actions.counts_by_user(batch), batch_id, actions.added_up)
+        by_hour.replace(actions.hourly_counts(changed), batch_id)
+
     parsed = parse_actions(dedup_messages(messages, keep_ids_for=keep_ids_for))
-    writer = parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, batch_id: write_batch(counts_by_user(batch), counts_root, batch_id))
+    writer = parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    with state_partitions(messages, partitions):
+        return _trigger(writer, available_now, interval).start()
+
+
+def start_session_updates(messages: DataFrame, sessions: KeyedTable, checkpoint: str, gap_minutes: int = 30,
+                          available_now: bool = True, interval: str | None = None, keep_ids_for: str | None = None,
+                          partitions: int | None = None) -> StreamingQuery:
+    """Keep the sessions of all users up to date, split by ``user_id``.
+
+    A late message extends its session, opens one of its own or joins two,
+    however late it arrives.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = journeys.inactivity_sessions(batch, gap_minutes)
+        sessions.update(new, batch_id, lambda rows: journeys.merged_sessions(rows, ["user_id"], gap_minutes))
+
+    valid = events.valid_events(dedup_messages(messages, keep_ids_for=keep_ids_for), F.current_timestamp())
+    writer = (valid.select("user_id", "event_timestamp").writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
     with state_partitions(messages, partitions):
         return _trigger(writer, available_now, interval).start()
 
 
-def start_contact_upsert(uploads: DataFrame, records_root: str, failed_root: str, checkpoint: str,
+def start_contact_upsert(uploads: DataFrame, records: KeyedTable, failed_root: str, checkpoint: str,
                          available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Store each batch's latest record per contact id; ``current_records`` of all is the contacts table.
+    """Keep the current record of each contact id in the stored table, split by ``id``.
 
     Records carry their version, so the order in which uploads are read
     doesn't matter. Uploads that fail are recorded, and the others go on.
@@ -93,7 +126,7 @@ def start_contact_upsert(uploads: DataFrame, records_root: str, failed_root: str
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = contacts.with_parsed(batch).persist()
         try:
-            write_batch(contacts.latest_records(parsed), records_root, batch_id)
+            records.update(contacts.latest_records(parsed), batch_id, contacts.current_records)
             write_batch(contacts.failed_from(parsed), failed_root, batch_id)
         finally:
             parsed.unpersist()
