@@ -39,7 +39,7 @@ LEAST_COUNT = 10
 COVERED_PERCENT = 50
 #: Suffixes of a group, and bytes of text whose suffixes a task sorts at once.
 GROUP_SUFFIXES = 1_000_000
-BATCH_BYTES = 12_000_000
+BATCH_BYTES = 4_000_000
 
 
 def _language_key(lang: str) -> np.uint64:
@@ -160,7 +160,7 @@ def collocations(docs: DataFrame, most: int = 2000, least: int = LEAST_COUNT) ->
     """
     texts = docs.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
     words = saved(texts.mapInArrow(_count_words, "lang string, key long, word string, n long")
-                  .groupBy("lang", "key").agg(F.min("word").alias("word"), F.sum("n").alias("n")), "words")
+                  .groupBy("lang", "key", "word").agg(F.sum("n").alias("n")), "words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     groups = int(totals.agg(F.sum("n")).first()[0] or 0) // GROUP_SUFFIXES + 1
     # At most four for each group, and far fewer in any language.
