@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from tidewater.session import fresh_dir
+from tests.conftest import normalise
+from tidewater.session import fresh_dir, session_conf
 from tidewater.sources import files
 
 
@@ -42,3 +45,31 @@ def test_read_archive_day_prunes_to_the_day(spark):
     assert "PartitionFilters: [isnotnull(archive_date" in plan
     assert files.read_archive_day(spark, f"{root}/archive", "2024-03-09").count() == 0
     assert day.where(F.col("file_name").contains("archive_date=2024-03-02")).count() == 1
+
+
+def test_one_csv_file_read_by_many_tasks(spark):
+    """Made-up rows whose fields hold quotes, commas and line breaks."""
+    root = fresh_dir(spark, "csv_blocks")
+    rng = random.Random(6)
+    texts = ["plain", 'say ""', '"', "a,b", "two\nlines", "\n\n", '"\n"', None, " padded ", "é\n漢", 'x"\n,"y']
+    rows = [(n, rng.choice(texts), rng.choice(texts)) for n in range(3000)]
+    schema = "n int, a string, b string"
+    options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    spark.createDataFrame(rows, schema).coalesce(1).write.options(**options).csv(f"{root}/one")
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        read = files.read_csv_in_blocks(spark, f"{root}/one", schema)
+        assert spark.read.text(f"{root}/one").rdd.getNumPartitions() > 10
+        got = normalise(read.collect())
+    assert got == normalise(files.read_csv_typed(spark, f"{root}/one", schema).collect()) == normalise(rows)
+
+
+def test_csv_blocks_with_other_line_ends_and_odd_files(spark):
+    root = fresh_dir(spark, "csv_lines")
+    for name, text in {"crlf": 'n,a\r\n1,"x\r\ny"\r\n\r\n2,z\r\n', "header": '"n\nn",a\n3,x', "empty": "n,a\n", "open": 'n,a\n4,"x\n5,y\n'}.items():
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.option("lineSep", "\0").text(f"{root}/{name}")
+    def read(name):
+        return normalise(files.read_csv_in_blocks(spark, f"{root}/{name}", "n int, a string").where("n is not null").collect())
+    assert read("crlf") == [(1, "x\r\ny"), (2, "z")]
+    assert [r[0] for r in read("header")] == [3] and read("empty") == []
+    with pytest.raises(Exception, match="not closed"):
+        read("open")

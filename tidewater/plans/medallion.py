@@ -23,7 +23,7 @@ from tidewater.sinks.tables import (
     TableSpec, declare_table, ensure_database, export_parquet, external_table,
     overwrite_partitions, overwrite_table, replace_declared_table, write_partitioned,
 )
-from tidewater.sources.files import read_csv_typed
+from tidewater.sources.files import read_csv_in_blocks
 
 
 @dataclass(frozen=True)
@@ -121,7 +121,7 @@ def load_gold(spark: SparkSession, cfg: MedallionConfig, full_refresh: bool = Fa
 
 def refresh_from_csv(spark: SparkSession, path: str, cfg: MedallionConfig) -> None:
     """Rebuild all layers from a CSV export with a header; what it lacks disappears from each."""
-    load_bronze(spark, read_csv_typed(spark, path, invoices.RAW_SCHEMA), cfg)
+    load_bronze(spark, read_csv_in_blocks(spark, path, invoices.RAW_SCHEMA), cfg)
     load_silver(spark, cfg, full_refresh=True)
     load_gold(spark, cfg, full_refresh=True)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,45 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, mul
     return spark.read.schema(schema).options(header=True, mode="PERMISSIVE", escape='"', multiLine=multi_line).csv(path)
 
 
+def csv_records(lines: DataFrame) -> DataFrame:
+    """The records of CSV files whose quoted fields may hold line breaks: ``file, record, is_header``.
+
+    Reads ``file, block, line, value``: the lines of each file in the order of
+    ``block`` and ``line``. Only a line with an odd number of quotes begins or ends
+    a record of several lines, so counting such lines tells records apart. They are
+    counted block by block and added up, and no task needs a whole file. A file
+    whose quotes don't pair up fails the read.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = lines.withColumn("odd", quotes % 2)
+    in_file = Window.partitionBy("file").orderBy("block")
+    blocks = (lines.groupBy("file", "block").agg(F.sum("odd").alias("odd_lines"))
+              .withColumn("before", F.sum("odd_lines").over(in_file) - F.col("odd_lines"))
+              .withColumn("paired", F.sum("odd_lines").over(Window.partitionBy("file")) % 2 == 0).drop("odd_lines"))
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    placed = (lines.join(blocks, ["file", "block"]).withColumn("odd_lines", F.col("before") + F.sum("odd").over(in_block))
+              .withColumn("is_header", (F.col("block") == 0) & (F.row_number().over(in_block) == 1)))
+    unpaired = F.raise_error(F.concat(F.lit("a quote is not closed in "), F.col("file"))).cast("string")
+    placed = placed.withColumn("value", F.when(F.col("paired"), F.col("value")).otherwise(unpaired))
+    whole = (F.col("odd") == 0) & (F.col("odd_lines") % 2 == 0)
+    parts = (placed.where(~whole).groupBy("file", F.ceil(F.col("odd_lines") / 2).alias("number"))
+             .agg(F.sort_array(F.collect_list(F.struct("block", "line", "value"))).alias("lines"), F.max("is_header").alias("is_header")))
+    joined = parts.select("file", F.array_join("lines.value", "\n").alias("record"), "is_header")
+    return placed.where(whole).select("file", F.col("value").alias("record"), "is_header").union(joined)
+
+
+def read_csv_in_blocks(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Like ``read_csv_typed``, but several tasks read one large file, also where quoted fields hold line breaks.
+
+    Fields that hold quotes must be quoted and double them, as CSV writers do.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"), "value")
+    records = csv_records(lines).where("not is_header").withColumn("record", F.regexp_replace("record", r"\r\z", "")).where("trim(record) != ''")
+    ddl = schema if isinstance(schema, str) else ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    return records.select(F.from_csv("record", ddl, {"mode": "PERMISSIVE", "escape": '"'}).alias("fields")).select("fields.*")
+
+
 def read_ndjson(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read typed newline-delimited JSON; a malformed line fails the read."""
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
