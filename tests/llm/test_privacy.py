@@ -77,3 +77,19 @@ def test_words_inside_an_address_do_not_count_as_terms(spark):
 def test_copies_of_one_passage_reveal_nothing(spark):
     docs = documents(spark, ["Rare words around jo@x.org here"] * 20)
     assert {r["text"] for r in privacy.sanitised(docs).collect()} == {"Rare words around [EMAIL] here"}
+
+
+def test_very_many_addresses_in_one_text(spark):
+    addresses = [f"10.{i >> 16}.{i >> 8 & 255}.{i & 255}" for i in range(200_000)]
+    log = "\n".join(f"{a} é" for a in addresses)
+    row = documents(spark, [log]).select(F.col("text"), privacy.personal_data(F.col("text")).alias("spans"))
+    clean = privacy.replaced(F.col("text"), F.col("spans"), lambda span: F.upper(span["kind"]))
+    got = row.select(clean.alias("clean"), F.col("spans.start").alias("starts"), F.col("spans.value").alias("values")).first()
+    assert got["values"] == addresses and got["clean"] == "\n".join(["IP é"] * len(addresses))
+    assert got["starts"] == [m.start() for m in re.finditer(r"10\.\S+", log)]
+
+
+def test_overlapping_spans_become_one(spark):
+    spans = [("b", 2, 5), ("a", 0, 3), ("c", 4, 6), ("d", 6, 7), ("e", 9, 10)]
+    row = spark.createDataFrame([("0123456789", spans)], "text string, spans array<struct<kind:string,start:int,end:int>>")
+    assert row.select(privacy.replaced(F.col("text"), F.col("spans"), lambda span: F.upper(span["kind"]))).first()[0] == "AD78E"

@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.expressions import let
+from tidewater.llm.expressions import cut, let, parts, running
 from tidewater.llm.tables import documents, saved
 
 #: Possessive repeats keep long runs of one kind of character linear. An
@@ -65,14 +65,11 @@ def matches(text: Column, kind: str, pattern: Column) -> Column:
     are gone through once.
     """
     def located(between: Column) -> Column:
-        def add(done: Column, value: Column) -> Column:
-            start = done["end"] + F.length(F.get(between, F.size(done["spans"])))
-            return let(start, lambda s: F.struct(
-                (s + F.length(value)).alias("end"),
-                F.concat(done["spans"], F.array(F.struct(F.lit(kind).alias("kind"), s.alias("start"), (s + F.length(value)).alias("end"), value.alias("value"))))
-                .alias("spans")))
-        start = F.struct(F.lit(0).alias("end"), F.array().cast(SPANS).alias("spans"))
-        return F.aggregate(F.regexp_extract_all(text, pattern, F.lit(0)), start, add, lambda done: done["spans"])
+        def spans(values: Column) -> Column:
+            reach = running(F.transform(values, lambda v, i: F.length(F.get(between, i)) + F.length(v)), lambda a, b: a + b)
+            return let(reach, lambda r: F.transform(values, lambda v, i: F.struct(
+                F.lit(kind).alias("kind"), (F.get(r, i) - F.length(v)).alias("start"), F.get(r, i).alias("end"), v.alias("value"))))
+        return let(F.regexp_extract_all(text, pattern, F.lit(0)), spans)
 
     return let(F.split(text, pattern, -1), lambda x: F.when(F.size(x) > 1, located(x)).otherwise(F.array().cast(SPANS)))
 
@@ -85,17 +82,28 @@ def personal_data(text: Column) -> Column:
     return F.concat(*map(found, PATTERNS))
 
 
+def joined_spans(spans: Column) -> Column:
+    """The places that ``spans`` cover, in order: overlapping spans become one, of the kind of the first."""
+    def join(by_place: Column) -> Column:
+        def runs(reach: Column) -> Column:
+            opens = F.filter(F.sequence(F.lit(0), F.size(by_place) - 1), lambda i: (i == 0) | (F.get(by_place, i)["start"] >= F.get(reach, i - 1)))
+            return let(opens, lambda o: F.transform(o, lambda at, i: F.struct(
+                F.get(by_place, at)["start"].alias("start"), F.get(reach, F.coalesce(F.get(o, i + 1), F.size(by_place)) - 1).alias("end"),
+                F.get(by_place, at)["kind"].alias("kind"))))
+        return let(running(F.transform(by_place, lambda s: s["end"]), F.greatest), runs)
+
+    return let(F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"]))), join)
+
+
 def replaced(text: Column, spans: Column, new: Callable[[Column], Column]) -> Column:
-    """``text`` with ``new(kind)`` in place of every span. Overlapping spans become one, named for the first."""
-    def replace(done: Column, span: Column) -> Column:
-        parts = F.array(F.substr(text, done["end"] + 1, span["start"] - done["end"]), new(span["kind"]))
-        return F.struct(F.greatest(done["end"], span["end"]).alias("end"),
-                        F.when(span["start"] >= done["end"], F.concat(done["parts"], parts)).otherwise(done["parts"]).alias("parts"))
+    """``text`` with ``new(span)`` in place of every span. Overlapping spans become one, of the kind of the first."""
+    def replace(runs: Column, text_parts: Column) -> Column:
+        def end_before(i: Column) -> Column:
+            return F.coalesce(F.get(runs, i - 1)["end"], F.lit(0))
+        pieces = F.transform(runs, lambda run, i: F.concat(cut(text_parts, end_before(i), run["start"]), new(run)))
+        return F.array_join(F.concat(pieces, F.array(cut(text_parts, end_before(F.size(runs)), F.length(text)))), "")
 
-    by_place = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    nothing = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts"))
-    return F.when(F.size(spans) > 0, F.aggregate(by_place, nothing, replace, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substr(text, done["end"] + 1)))).otherwise(text)
+    return F.when(F.size(spans) > 0, let(joined_spans(spans), lambda runs: let(parts(text), lambda p: replace(runs, p)))).otherwise(text)
 
 
 def revealing_terms(docs: DataFrame) -> DataFrame:
@@ -106,19 +114,20 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
     """
     text = F.col("text")
 
-    def near(span: Column) -> Column:
-        before = F.substr(text, F.greatest(F.lit(1), span["start"] + 1 - NEAR), F.least(F.lit(NEAR), span["start"]))
-        after = F.substr(text, span["end"] + 1, F.lit(NEAR))
+    def near(span: Column, text_parts: Column) -> Column:
+        before = cut(text_parts, F.greatest(F.lit(0), span["start"] - NEAR), span["start"])
+        after = cut(text_parts, span["end"], span["end"] + NEAR)
         before = F.when(span["start"] > NEAR, F.regexp_replace(before, r"^[\p{L}\p{N}]+", "")).otherwise(before)
         after = F.when(F.length(after) == NEAR, F.regexp_replace(after, r"[\p{L}\p{N}]+$", "")).otherwise(after)
         return F.array_distinct(F.regexp_extract_all(F.concat(before, F.lit(" "), after), F.lit(TERM), F.lit(0)))
 
     def keys(spans: Column) -> Column:
-        terms = F.regexp_extract_all(replaced(text, spans, lambda kind: F.lit(" ")), F.lit(TERM), F.lit(0))
+        terms = F.regexp_extract_all(replaced(text, spans, lambda span: F.lit(" ")), F.lit(TERM), F.lit(0))
         return F.array_distinct(F.transform(terms, lambda t: F.xxhash64(t)))
 
     def marked(spans: Column) -> Column:
-        found = F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["value"].alias("value"), near(s).alias("terms")))
+        found = let(parts(text), lambda p: F.transform(spans, lambda s: F.struct(
+            s["kind"].alias("kind"), s["value"].alias("value"), near(s, p).alias("terms"))))
         return F.when(F.size(spans) > 0, F.array(F.struct(found.alias("found"), keys(spans).alias("keys"))))
 
     holders = saved(docs.withColumn("row", F.monotonically_increasing_id())
@@ -146,14 +155,14 @@ def with_spans(docs: DataFrame) -> DataFrame:
     """``docs`` as a struct ``doc``, with its ``base`` spans and those of revealing ``terms``.
 
     A null text has no spans. Rows with one ``doc_id`` share their terms; a
-    null ``doc_id`` has none. Terms that overlap personal data are left out.
+    null ``doc_id`` has none. Terms inside personal data are left out.
     """
     terms = saved(revealing_terms(docs.select("doc_id", "text")), "revealing-terms").withColumnRenamed("doc_id", "of")
     found = (docs.select(F.struct("*").alias("doc"), personal_data(F.col("text")).alias("base"))
              .join(terms, F.col("doc.doc_id") == F.col("of"), "left"))
     pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    free = F.filter(matches(F.col("doc.text"), "term", pattern), lambda t: ~F.exists(
-        "base", lambda b: (t["start"] < b["end"]) & (b["start"] < t["end"])))
+    blanked = replaced(F.col("doc.text"), F.col("base"), lambda span: F.repeat(F.lit(" "), span["end"] - span["start"]))
+    free = let(blanked, lambda text: matches(text, "term", pattern))
     return found.select("doc", "base", F.when(F.col("terms").isNotNull(), free).otherwise(F.array().cast(SPANS)).alias("terms"))
 
 
@@ -162,7 +171,7 @@ def sanitised(docs: DataFrame) -> DataFrame:
 
     Overlapping spans become one, named for the first. Other text stays as it is.
     """
-    cleaned = replaced(F.col("doc.text"), F.concat("base", "terms"), lambda kind: F.concat(F.lit("["), F.upper(kind), F.lit("]")))
+    cleaned = replaced(F.col("doc.text"), F.concat("base", "terms"), lambda span: F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
     return with_spans(docs).select(F.col("doc").withField("text", cleaned).alias("doc")).select("doc.*")
 
 
