@@ -58,6 +58,22 @@ def test_short_names(spark):
     assert [sorted(f["label"] for f in rows[i]["found"]) for i in range(len(cases))] == list(cases.values())
 
 
+def test_license_fields_and_expressions(spark):
+    cases = {
+        "MIT OR Apache-2.0": ["apache-2.0", "mit"],
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": ["apache-2.0", "mit"],
+        "License: MIT": ["mit"],
+        "license = MS-PL": ["ms-pl"],
+        "SPDX-License-Identifier: AFL-3.0": ["afl-3.0"],
+        "License: UPL-1.0 AND (BSD-3-Clause OR GPL-2.0-or-later)": ["bsd-3-clause", "gpl-2.0", "upl-1.0"],
+        "Une voiture au GPL": [],
+        "It is under the GPL.": ["gpl"],
+        "Students of MIT and ISC met there": [],
+    }
+    rows = scanned(spark, list(cases))
+    assert [sorted(f["label"] for f in rows[i]["found"]) for i in range(len(cases))] == list(cases.values())
+
+
 def test_contained_detections_are_dropped():
     rules = licenses.read_rules()
     assert sum(map(len, rules.values())) > 150

@@ -62,3 +62,10 @@ def test_rules_run_by_rejections_per_cost_and_stop_early(spark):
     assert quality.cascade_order(spark.range(0), rules) == ["never", "always"]
     fails = F.raise_error(F.lit("was run")).cast("boolean")
     assert spark.range(3).select(quality.passes({"first": F.col("id") >= 0, "second": fails}, ["first", "second"])).distinct().collect() == [(False,)]
+
+
+def test_scripts_without_spaces_are_not_rejected_for_long_words(spark):
+    chinese, thai = "今天的天气很好我们一起去公园散步然后回家吃饭看书听音乐聊天休息吧好不好呢", "วันนี้อากาศดีมากเราไปเดินเล่นที่สวนสาธารณะด้วยกันแล้วกลับบ้าน"
+    texts = ["。\n".join(f"{phrase[i:]}{phrase[:i]}" for i in range(20)) for phrase in (chinese, thai)]
+    texts += [" ".join(f"{i}{'abcdefgh' * 5}" for i in range(20))]
+    assert [r["doc_id"] for r in quality.keep_good(documents(spark, texts)).orderBy("doc_id").collect()] == [0, 1]

@@ -76,7 +76,7 @@ cc-by-nc-sa-4.0 | commons | creative commons attribution non ?commercial share ?
 
 #: Short names that tell of a license wherever they stand: label | keyword | name.
 SHORT_NAMES = r"""
-gpl | gpl | (?:gnu )?gpl
+gpl | gpl | (?:gnu gpl|(?:the|under) gpl|gpl licen[cs]e[ds]?)
 gpl-1.0 | gpl | (?:gnu )?gpl(?: version)? ?v? ?1(?: 0)?(?: only| or later| or any later version)?
 gpl-2.0 | gpl | (?:gnu )?gpl(?: version)? ?v? ?2(?: 0)?(?: only| or later| or any later version)?
 gpl-3.0 | gpl | (?:gnu )?gpl(?: version)? ?v? ?3(?: 0)?(?: only| or later| or any later version)?
@@ -120,6 +120,30 @@ ruby | ruby license | ruby license
 vim | vim license | vim license
 json | json license | json license
 zpl-2.1 | zope public | zope public license(?:(?: version)? 2 1)?
+artistic-1.0 | artistic license | artistic license(?: version)? 1 0
+apsl-2.0 | apple public source | apple public source license(?:(?: version)? 2 0)?
+beerware | beer | beer ?ware license
+blueoak-1.0.0 | blue oak | blue oak model license(?: 1 0 0)?
+cdla-permissive-2.0 | community data license | community data license agreement permissive(?: version)?(?: 2 0)?
+cecill-2.1 | cecill | cecill(?: free software)?(?: license)?(?: agreement)?(?:(?: version)? v?2 1)?
+cpal-1.0 | common public attribution | common public attribution license(?:(?: version)? 1 0)?
+curl | curl license | curl license
+ftl | freetype | freetype(?: project)? license
+hpnd | historical permission | historical permission notice and disclaimer
+ijg | independent jpeg | independent jpeg group license
+imagemagick | imagemagick | imagemagick license
+mulanpsl-2.0 | mulan | mulan(?: permissive software license|psl)(?: v?2)?(?: 0)?
+nasa-1.3 | nasa open source | nasa open source agreement(?: 1 3)?
+npl-1.1 | netscape public | netscape public license(?:(?: version)? 1 1)?
+odc-by-1.0 | open data commons | open data commons attribution license(?: v?1 0)?
+opubl-1.0 | open publication | open publication license(?: v?1 0)?
+pddl-1.0 | public domain dedication | (?:open data commons )?public domain dedication and license(?: v?1 0)?
+polyform-noncommercial-1.0.0 | polyform | polyform noncommercial license(?: 1 0 0)?
+qpl-1.0 | q public | q public license(?:(?: version)? 1 0)?
+rpl-1.5 | reciprocal public | reciprocal public license(?: 1 5)?
+sleepycat | sleepycat | sleepycat license
+unicode-3.0 | unicode license | unicode license(?: v?3)?
+w3c | w3c software | w3c software(?: and document)?(?: notice and)? license
 """
 
 #: Short names that mean other things too, and a license only where something is licensed under them: label | keyword | name.
@@ -147,6 +171,15 @@ cc-by-nc-sa | cc by nc sa | cc by nc sa
 cc-by-nc-nd | cc by nc nd | cc by nc nd
 """
 
+#: Identifiers of licenses in the license field of a package or file, and in expressions such as "MIT OR Apache-2.0".
+IDENTIFIERS = """
+0bsd afl-3.0 agpl-3.0 apache-1.1 apache-2.0 apsl-2.0 artistic-1.0 artistic-2.0 blueoak-1.0.0 bsd-2-clause bsd-3-clause bsd-4-clause
+bsl-1.0 busl-1.1 cc-by-3.0 cc-by-4.0 cc-by-nc-3.0 cc-by-nc-4.0 cc-by-nc-nd-4.0 cc-by-nc-sa-4.0 cc-by-nd-4.0 cc-by-sa-3.0
+cc-by-sa-4.0 cc0-1.0 cddl-1.0 cddl-1.1 cecill-2.1 cpal-1.0 cpl-1.0 ecl-2.0 elastic-2.0 epl-1.0 epl-2.0 eupl-1.1 eupl-1.2 gfdl-1.2
+gfdl-1.3 gpl-1.0 gpl-2.0 gpl-3.0 isc lgpl-2.0 lgpl-2.1 lgpl-3.0 lppl-1.3c mit mit-0 mpl-1.1 mpl-2.0 ms-pl ms-rl mulanpsl-2.0 ncsa
+npl-1.1 odbl-1.0 odc-by-1.0 ofl-1.1 osl-3.0 pddl-1.0 qpl-1.0 rpl-1.5 sspl-1.0 unicode-3.0 unlicense upl-1.0 wtfpl zlib zpl-2.1
+"""
+
 #: Sentences of license texts and notices: label | keyword | words.
 SENTENCES = r"""
 mit | hereby granted free | permission is hereby granted free of charge to any person obtaining a copy of this software
@@ -190,8 +223,7 @@ def read_rules() -> dict[str, list[Rule]]:
     for line in LICENSES.strip().splitlines():
         label, keyword, name = line.split(" | ")
         for priority, relevance, form in FORMS:
-            identifier = " ".join(re.findall("[a-z0-9]+", label))
-            add("spdx license" if "{label}" in form else keyword, label, priority, relevance, form.format(name=name, label=identifier))
+            add("spdx license" if "{label}" in form else keyword, label, priority, relevance, form.format(name=name, label=_as_words(label)))
     for names, forms in ((SHORT_NAMES, FORMS[:3]), (NAMES_AFTER_UNDER, FORMS[1:2])):
         for line in names.strip().splitlines():
             label, keyword, name = line.split(" | ")
@@ -203,9 +235,37 @@ def read_rules() -> dict[str, list[Rule]]:
     return rules
 
 
+def _as_words(identifier: str) -> str:
+    return " ".join(re.findall("[a-z0-9]+", identifier))
+
+
+IDENTIFIED = {_as_words(label): label for label in IDENTIFIERS.split()}
+#: Identifiers with a version stand for licenses in any expression, others like "mit" next to one of these or in a license field.
+VERSIONED = [name for name in IDENTIFIED if re.search(" [0-9]", name)]
+
+
+def _any_of(names: list[str]) -> str:
+    return f"(?:{'|'.join(sorted(names, key=len, reverse=True))})(?: only| or later)?(?= )"
+
+
+IDENTIFIER = re.compile(f"(?<= ){_any_of(list(IDENTIFIED))}")
+NEXT = f"(?: (?:or|and) {_any_of(list(IDENTIFIED))})"
+EXPRESSION = re.compile(f"(?<= )(?:licen[cs]es?(?: identifier| expression)? {_any_of(list(IDENTIFIED))}{NEXT}*"
+                        f"|{_any_of(VERSIONED)}{NEXT}+|{_any_of(list(IDENTIFIED))} (?:or|and) {_any_of(VERSIONED)}{NEXT}*)")
+EXPRESSION_KEYWORDS = {"license ", "licence ", "licenses ", "licences ", *VERSIONED}
+
+
+def in_expressions(words: str) -> Iterator[tuple[int, int, Rule]]:
+    """A detection for each identifier in a license field or expression."""
+    for expression in EXPRESSION.finditer(words):
+        for m in IDENTIFIER.finditer(words, expression.start(), expression.end() + 1):
+            name = re.sub(" (?:only|or later)$", "", m.group())
+            yield *m.span(), Rule(IDENTIFIED[name], 3, 1.0, IDENTIFIER)
+
+
 def keyword_automaton(rules: dict[str, list[Rule]]) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for keyword in rules:
+    for keyword in rules.keys() | EXPRESSION_KEYWORDS:
         found.add_word(keyword, keyword)
     found.make_automaton()
     return found
@@ -228,8 +288,10 @@ def phrase_places(words: bytes) -> Iterator[tuple[int, str]]:
 
 def detections(words: str, rules: dict[str, list[Rule]], keywords: ahocorasick.Automaton) -> list[tuple[int, int, Rule]]:
     """The detections that remain, as places in ``words``."""
-    found = [(*m.span(), rule) for keyword in {k for _, k in keywords.iter(words)}
-             for rule in rules[keyword] for m in rule.pattern.finditer(words)]
+    there = {k for _, k in keywords.iter(words)}
+    found = [(*m.span(), rule) for keyword in there for rule in rules.get(keyword, []) for m in rule.pattern.finditer(words)]
+    if there & EXPRESSION_KEYWORDS:
+        found += in_expressions(words)
     found.sort(key=lambda d: (-d[2].priority, d[0] - d[1], d[0], d[2].label))
     kept: list[tuple[int, int, Rule]] = []
     starts: list[int] = []

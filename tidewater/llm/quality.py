@@ -20,6 +20,8 @@ from tidewater.llm.tables import documents
 
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 5
+#: Letters of scripts that put no space between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}\u3000-\u303F\uFF00-\uFF20]+"
 FEWEST_WORDS = 10
 MOST_REPEATED = 0.2
 SAMPLE_DOCUMENTS = 1000
@@ -84,18 +86,21 @@ def rejections(text: Column) -> dict[str, Column]:
     """The rules: each is true for a text that it rejects, and never null.
 
     They look for text with symbols strewn in, tables and menus, shouting,
-    lines said again and again, and strings that are no words. A share is
+    lines said again and again, and strings that are no words; letters of
+    scripts without spaces make no word too long. A share is
     taken of the text's words or characters, so rules apply to any length.
     """
     n_words = word_count(text)
     text = F.coalesce(text, F.lit(""))
+    long_words = let(word_characters(text), lambda n: F.when(n > 30 * n_words, n - F.length(text) + F.length(F.regexp_replace(text, UNSPACED, "")) > 30 * n_words)
+                     .otherwise(False))
     letters = F.length(F.regexp_replace(text, r"[^\p{L}]+", ""))
     return {
         "symbols": symbol_count(text) > 0.1 * n_words,
         "shouting": F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")) > 0.4 * letters,
         "exclamations": F.regexp_count(text, F.lit(r"!")) > 0.2 * n_words,
         "repeated lines": duplicate_line_share(text) > 0.3,
-        "word length": word_characters(text) > 30 * n_words,
+        "word length": long_words,
         "no letters": letters < n_words,
     }
 
