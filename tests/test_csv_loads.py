@@ -42,3 +42,20 @@ def test_csv_stream_takes_new_files_once(spark):
     run_until_caught_up(csv_loads.start_csv_ingest(spark, f"{root}/landing", table, schema, f"{root}/cp"))
     run_until_caught_up(csv_loads.start_csv_ingest(spark, f"{root}/landing", table, schema, f"{root}/cp"))
     assert sorted(r.id for r in spark.table(table).collect()) == [1, 2]
+
+
+def test_types_are_detected_from_all_files(spark):
+    root = fresh_dir(spark, "csv_types")
+    db = fresh_name("csv_types")
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{root}/wh'")
+    # Made-up customers.
+    rows = [(1, "007", "2024-01-31", ' "Jo",\n Doe ', None), (-2, "12", None, "line\r\nbreak", None), (2**40, "x", "2023-12-01", "", None)]
+    names = "id long, code string, joined string, note string, empty string"
+    (spark.createDataFrame(rows, names).repartition(3).write
+     .options(header=True, quoteAll=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{root}/files"))
+    for n in (1, 2):
+        assert csv_loads.load_csv(spark, f"{root}/files", f"{db}.customers") == 3
+        loaded = spark.table(f"{db}.customers")
+        assert dict(loaded.dtypes) == {"id": "bigint", "code": "string", "joined": "date", "note": "string", "empty": "string"}
+        got = sorted((r["id"], r["code"], r["joined"] and str(r["joined"]), r["note"], r["empty"]) for r in loaded.collect())
+        assert got == sorted([(*r[:3], r[3] or None, None) for r in rows] * n)

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import activity, contacts, customers, events, history, invoices, journeys, quality, sales, weather
+from tidewater.operators import activity, baskets, contacts, customers, events, history, invoices, journeys, quality, sales, weather
 from tidewater.plans import adhoc, event_loads, medallion, quality_run
 from tidewater.session import fresh_dir, fresh_name, use_utc
 from tidewater.sinks.keyed import KeyedTable
@@ -501,6 +501,17 @@ def customer_similar_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.similar_names(_profiles(spark, data_dir))
 
 
+def customer_profile_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the customer records by the configured rules into a clean and a quarantine table; returns the rules broken."""
+    use_utc(spark)
+    db = fresh_name("quarantine")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{fresh_dir(spark, 'quarantine')}'")
+    rules = quality.rules_from_table(landed_table(spark, data_dir, "dq_rules").where("table_name = 'customer_profiles'"))
+    quality_run.quarantine(landed_table(spark, data_dir, "customer_profiles"), rules, f"{db}.clean", f"{db}.quarantine")
+    broken = spark.table(f"{db}.quarantine").select("record_id", "customer_id", F.explode("broken_rules").alias("rule"))
+    return broken.select("record_id", "rule.rule_id", "rule.check_name", "customer_id")
+
+
 def event_inactivity_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Stream the site events into a stored table of user sessions, which end by inactivity; returns it."""
     use_utc(spark)
@@ -543,6 +554,14 @@ def invoice_addition_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return invoices.last_sale_prices(landed_table(spark, data_dir, "invoice_additions"), _raw_invoices(spark, data_dir))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str, support: str = "0.02") -> DataFrame:
+    """Sets of products that stand together on at least a share ``support`` of all invoices."""
+    added = landed_table(spark, data_dir, "invoice_additions").select(*invoices.RAW_COLUMNS)
+    path = fresh_dir(spark, "invoice_products")
+    baskets.invoice_products(_raw_invoices(spark, data_dir).union(added)).write.parquet(path)
+    return baskets.frequent_sets(spark.read.parquet(path), support)
+
+
 def serving_layer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and users per day and event type, from the history and the live events together."""
     use_utc(spark)

@@ -88,16 +88,47 @@ def _null_failed(col: Column) -> Column:
     return F.count_if(col.isNull())
 
 
-def _range_failed(col: Column, lo: float | None, hi: float | None, floating: bool) -> Column:
+def _out_of_range(col: Column, lo: float | None, hi: float | None, floating: bool) -> Column:
     if lo is None or hi is None:
         raise ValueError("range_check needs both min_value and max_value")
     out_of_range = (col < F.lit(lo)) | (col > F.lit(hi))
     if floating:
         # Spark orders NaN above every number; NaN passes like NULL does.
         out_of_range = out_of_range & ~F.isnan(col)
-    return F.count_if(out_of_range)
+    return out_of_range
+
+
+def _range_failed(col: Column, lo: float | None, hi: float | None, floating: bool) -> Column:
+    return F.count_if(_out_of_range(col, lo, hi, floating))
 
 
+def with_broken_rules(rows: DataFrame, rules: list[Rule]) -> DataFrame:
+    """``rows`` with ``broken_rules``, an array of ``rule_id, check_name`` that is empty for a clean row.
+
+    Every rule looks at all rows. A row breaks a duplicate rule if another row
+    has the same value, NULL being one. Unknown check types are reported and
+    skipped.
+    """
+    broken = []
+    for n, rule in enumerate(rules):
+        column = F.col(f"`{rule.column_name}`")
+        if rule.check_type == "null_check":
+            fails = column.isNull()
+        elif rule.check_type == "range_check":
+            floating = isinstance(rows.schema[rule.column_name].dataType, (FloatType, DoubleType))
+            fails = _out_of_range(column, rule.min_value, rule.max_value, floating)
+        elif rule.check_type == "duplicate_check":
+            # A join and no window: adaptive execution splits the rows of a frequent value over tasks.
+            repeated = (rows.groupBy(column.alias(f"_value{n}")).agg(F.count("*").alias(f"_rows{n}")).where(f"_rows{n} > 1"))
+            rows = rows.join(repeated, column.eqNullSafe(F.col(f"_value{n}")), "left")
+            fails = F.col(f"_rows{n}").isNotNull()
+        else:
+            log.warning("skipping rule %s: unknown check type %r", rule.rule_id, rule.check_type)
+            continue
+        broken.append(F.when(fails, F.struct(F.lit(rule.rule_id).cast("long").alias("rule_id"), F.lit(rule.check_name).alias("check_name"))))
+    named = F.array_compact(F.array(*broken)) if broken else F.array().cast("array<struct<rule_id:bigint,check_name:string>>")
+    helpers = [f"_{kind}{n}" for n in range(len(rules)) for kind in ("value", "rows")]
+    return rows.withColumn("broken_rules", named).drop(*helpers)
 
 
 def run_checks(tables: dict[str, DataFrame], rules: list[Rule], as_of: dt.date,

@@ -1,34 +1,55 @@
-"""Loading CSV files into tables: one file on request, or each file as it lands."""
+"""Loading CSV files into tables: files on request, or each file as it lands."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from tidewater.sinks.tables import append_table
+from tidewater.sources.files import read_csv_in_blocks
 
 log = logging.getLogger(__name__)
 
 
+def detected_types(rows: DataFrame) -> StructType:
+    """The types that fit columns of text: BIGINT, DATE or else STRING.
+
+    A column is of a type if every value reads as it and is written the same way
+    again. Codes with leading zeros thus stay text, and so does an empty column.
+    """
+    def fits(name: str, type_: str) -> Column:
+        value = F.col(f"`{name}`")
+        return F.bool_and(F.when(value.isNotNull(), value.eqNullSafe(value.try_cast(type_).cast("string"))))
+
+    found = rows.agg(*[fits(c, t).alias(f"{t}{i}") for i, c in enumerate(rows.columns) for t in ("bigint", "date")]).first()
+    return StructType([StructField(c, LongType() if found[f"bigint{i}"] else DateType() if found[f"date{i}"] else StringType())
+                       for i, c in enumerate(rows.columns)])
+
+
 def load_csv(spark: SparkSession, path: str, table: str) -> int:
-    """Append a CSV file with a header to ``table``; returns rows added.
+    """Append a CSV file with a header, or a folder of them, to ``table``; returns rows added.
 
-    When the table exists its schema is used to read the file, so types do
-    not drift between files; otherwise types are detected and the table is
-    created from the first file. A row that does not fit fails the load and
-    nothing is appended.
+    Quoted fields may hold line breaks; empty fields are NULL. Types are detected
+    from all values when the table is created. Later loads keep the table's
+    types, and one with a value that does not fit appends nothing.
     """
-    reader = spark.read.options(header=True, mode="FAILFAST", escape='"')
-    if spark.catalog.tableExists(table):
-        rows = reader.schema(spark.table(table).schema).csv(path)
-        added = append_table(rows, spark, table)
-    else:
-        rows = reader.option("inferSchema", True).csv(path)
-        rows.write.saveAsTable(table)
-        added = spark.table(table).count()
+    names = spark.read.options(header=True, escape='"').csv(path).columns
+    text = read_csv_in_blocks(spark, path, StructType([StructField(n, StringType()) for n in names]), mode="FAILFAST")
+    text = text.select([F.nullif(F.col(f"`{n}`"), F.lit("")).alias(n) for n in names])
+    if not spark.catalog.tableExists(table):
+        spark.createDataFrame([], detected_types(text)).write.saveAsTable(table)
+    types = {f.name: f.dataType for f in spark.table(table).schema.fields}
+
+    def typed(name: str) -> Column:
+        value = F.col(f"`{name}`")
+        misfit = F.raise_error(F.concat(F.lit(f"{name} is no {types[name].simpleString()}: "), value)).cast(types[name])
+        return F.when(value.isNull(), None).otherwise(F.coalesce(value.try_cast(types[name]), misfit)).alias(name)
+
+    added = append_table(text.select([typed(n) for n in names]), spark, table)
     log.info("appended %d rows from %s to %s", added, path, table)
     return added
 

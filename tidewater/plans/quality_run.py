@@ -26,3 +26,13 @@ def run_daily_checks(spark: SparkSession, rules: DataFrame, tables: dict[str, Da
     declare_table(spark, results_spec(results_table))
     append_table(results, spark, results_table)
     return spark.table(results_table).where(F.col("checked_at") == utc_literal(now))
+
+
+def quarantine(rows: DataFrame, rules: list[quality.Rule], clean_table: str, quarantine_table: str) -> None:
+    """Write the rows that break no rule to one new table, and the others with ``broken_rules`` to another."""
+    checked = quality.with_broken_rules(rows, rules).persist()
+    try:
+        checked.where("size(broken_rules) = 0").drop("broken_rules").write.saveAsTable(clean_table)
+        checked.where("size(broken_rules) > 0").write.saveAsTable(quarantine_table)
+    finally:
+        checked.unpersist()

@@ -45,7 +45,7 @@ def csv_records(lines: DataFrame) -> DataFrame:
     return placed.where(whole).select("file", F.col("value").alias("record"), "is_header").union(joined)
 
 
-def read_csv_in_blocks(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv_in_blocks(spark: SparkSession, path: str, schema: StructType | str, mode: str = "PERMISSIVE") -> DataFrame:
     """Like ``read_csv_typed``, but several tasks read one large file, also where quoted fields hold line breaks.
 
     Fields that hold quotes must be quoted and double them, as CSV writers do.
@@ -54,7 +54,7 @@ def read_csv_in_blocks(spark: SparkSession, path: str, schema: StructType | str)
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"), "value")
     records = csv_records(lines).where("not is_header").withColumn("record", F.regexp_replace("record", r"\r\z", "")).where("trim(record) != ''")
     ddl = schema if isinstance(schema, str) else ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    return records.select(F.from_csv("record", ddl, {"mode": "PERMISSIVE", "escape": '"'}).alias("fields")).select("fields.*")
+    return records.select(F.from_csv("record", ddl, {"mode": mode, "escape": '"'}).alias("fields")).select("fields.*")
 
 
 def read_ndjson(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
