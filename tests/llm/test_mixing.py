@@ -1,12 +1,13 @@
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.rows import SCHEMA, documents, some_texts, with_clashes
+from tests.llm.rows import SCHEMA, documents, sentence, some_texts, with_clashes
 from tidewater.llm import mixing
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -87,3 +88,19 @@ def test_empty_tables(spark):
         df = spark.createDataFrame(rows, SCHEMA)
         assert [tuple(r) for r in mixing.words_taken(df).collect()] == [(1, 0, 0, 0.0, 0)] * len(rows)
         assert mixing.mixed_documents(df).count() == 0
+
+
+def test_each_shard_holds_the_sources_by_weight(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 20_000)
+    rng = random.Random(8)
+    docs = documents(spark, [sentence(rng, 100) for _ in range(1200)], sources=("a", "b", "c"))
+    words = F.sum(F.size(F.split("doc.text", " "))).alias("words")
+    rows = mixing.mix_by_shard(docs).groupBy("shard", "doc.source").agg(words).collect()
+    shares = {(r["shard"], r["source"]): r["words"] for r in rows}
+    assert {shard for shard, _ in shares} == set(range(6))
+    for shard in range(6):
+        total = sum(shares[shard, source] for source in "abc")
+        assert abs(total / 20_000 - 1) < 0.3
+        assert all(abs(shares[shard, source] / total - weight / 6) < 0.08 for source, weight in zip("abc", (1, 2, 3)))
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns and mixed.count() == mixing.mix_by_shard(docs).count()

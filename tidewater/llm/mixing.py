@@ -138,12 +138,13 @@ def words_taken(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken")))
 
 
-def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The mix as rows like those of ``docs``, all columns kept.
+def mix_by_shard(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The mix as ``shard`` and ``doc``, a struct of all columns of ``docs``.
 
     Each pass over a source gives a document once at most, with the words of
     the blocks that the pass took, in their order and with the white space
-    after them. A document taken whole keeps its text as it is.
+    after them. A document taken whole keeps its text as it is. It goes to the
+    shard of its first block, so that no document is torn apart by shards.
     """
     kept = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "mix-documents")
     sizes = saved(_sizes(kept.select("row", "doc.doc_id", "doc.source", "doc.text"), "row"), "mix-sizes")
@@ -151,13 +152,22 @@ def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
     lines = source_lines(sizes, targets)
     parts = (_blocks_of_documents(lines).join(draw_slots(targets).hint("merge"), ["source_key", "block"])
              .groupBy("row", "pass", "size").agg(F.sum(F.col("to") - F.col("from")).alias("taken"),
+                                                 F.min_by("shard", "from").alias("shard"),
                                                  F.sort_array(F.collect_list(F.struct("from", "to"))).alias("parts")))
     words = F.regexp_extract_all("doc.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
     cut = F.transform(F.array(words), lambda w: F.array_join(F.flatten(F.transform(
         "parts", lambda p: F.slice(w, p["from"].cast("int") + 1, (p["to"] - p["from"]).cast("int")))), ""))[0]
     text = F.when(F.col("taken") == F.col("size"), F.col("doc.text")).otherwise(cut)
-    return (kept.join(parts, "row")
-            .select(F.col("doc").withField("text", text).alias("doc")).select("doc.*"))
+    return kept.join(parts, "row").select("shard", F.col("doc").withField("text", text).alias("doc"))
+
+
+def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The mix as rows like those of ``docs``, laid out by shard.
+
+    The rows of a shard stand in one partition, so each file that is written
+    from them holds the sources in about their weights.
+    """
+    return mix_by_shard(docs, block_words).repartition("shard").select("doc.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
