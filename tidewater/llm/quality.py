@@ -92,8 +92,8 @@ def rejections(text: Column) -> dict[str, Column]:
     """
     n_words = word_count(text)
     text = F.coalesce(text, F.lit(""))
-    long_words = let(word_characters(text), lambda n: F.when(n > 30 * n_words, n - F.length(text) + F.length(F.regexp_replace(text, UNSPACED, "")) > 30 * n_words)
-                     .otherwise(False))
+    spaced = F.regexp_replace(text, UNSPACED, "")
+    long_words = F.when(word_characters(text) > 30 * n_words, word_characters(spaced) > 30 * n_words).otherwise(False)
     letters = F.length(F.regexp_replace(text, r"[^\p{L}]+", ""))
     return {
         "symbols": symbol_count(text) > 0.1 * n_words,
