@@ -29,6 +29,7 @@ def test_invoice_jobs_match_sql(spark, sf001, job, sql, ordered):
     (jobs.invoice_monthly_report, invoices.MONTHLY_REPORT_SQL, True),
     (jobs.invoice_monthly_unique_orders, invoices.MONTHLY_UNIQUE_ORDERS_SQL, False),
     (jobs.invoice_bronze_load, invoices.BRONZE_INVOICE_LINES_SQL, False),
+    (jobs.invoice_additions_load, invoices.MONTHLY_STATE_WITH_ADDITIONS_SQL, False),
 ])
 def test_invoice_jobs_on_odd_rows(spark, odd_dir, job, sql, ordered):
     assert_same(job(spark, odd_dir), odd_dir, sql, ordered)

@@ -27,9 +27,9 @@ from tidewater.streaming.common import run_until_caught_up
 
 # ---------------------------------------------------------------- invoices
 
-def _raw_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def _raw_invoices(spark: SparkSession, data_dir: str, table: str = "invoice_lines") -> DataFrame:
     """Raw invoice lines, held to the fixed raw layout."""
-    raw = landed_table(spark, data_dir, "invoice_lines")
+    raw = landed_table(spark, data_dir, table)
     return raw.select(*[F.col(f.name).cast(f.dataType) for f in invoices.RAW_SCHEMA.fields])
 
 
@@ -104,6 +104,14 @@ def invoice_gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gold_after_load(spark, data_dir, "invoice_gold")[1]
 
 
+def invoice_additions_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver's lines and gold's totals by month, after late lines were added to the stored layers."""
+    use_utc(spark)
+    cfg, _ = _gold_after_load(spark, data_dir, "invoice_additions")
+    medallion.add_lines(spark, _raw_invoices(spark, data_dir, "invoice_additions"), cfg)
+    return medallion.monthly_state(spark, cfg)
+
+
 def invoice_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold report, newest month first, computed in one pass over the lines."""
     use_utc(spark)

@@ -237,6 +237,15 @@ FROM ({SILVER_INVOICE_LINES_SQL}) s
 GROUP BY year, month
 """
 
+# The state of the layers once ``invoice_additions`` is added.
+MONTHLY_STATE_WITH_ADDITIONS_SQL = f"""
+WITH invoice_lines AS (SELECT * FROM main.invoice_lines UNION ALL SELECT * FROM main.invoice_additions)
+SELECT year, month, COUNT(*) AS silver_lines, CAST(SUM(Quantity) AS BIGINT) AS total_quantity,
+       CAST(SUM(Quantity * exact_price) AS DOUBLE) AS total_revenue, COUNT(InvoiceNo) AS num_orders
+FROM ({SILVER_INVOICE_LINES_SQL}) s
+GROUP BY year, month
+"""
+
 MONTHLY_UNIQUE_ORDERS_SQL = f"""
 SELECT year, month, CAST(SUM(Quantity) AS BIGINT) AS total_quantity,
        CAST(SUM(Quantity * exact_price) AS DOUBLE) AS total_revenue,

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import invoices
 from tidewater.sinks.tables import (
-    TableSpec, declare_table, ensure_database, export_parquet, external_table,
+    TableSpec, append_table, declare_table, ensure_database, export_parquet, external_table,
     overwrite_partitions, overwrite_table, replace_declared_table, write_partitioned,
 )
 from tidewater.sources.files import read_csv_in_blocks
@@ -119,6 +119,33 @@ def load_gold(spark: SparkSession, cfg: MedallionConfig, full_refresh: bool = Fa
     load(invoices.monthly_sales(silver), spark, spec.name)
 
 
+def add_lines(spark: SparkSession, raw: DataFrame, cfg: MedallionConfig) -> None:
+    """Add late raw lines to the stored layers.
+
+    Bronze and silver gain the lines; their files of other days stay. Gold
+    months are computed again from whole months of silver, but only those that
+    gain lines. Lines given twice count twice. If a run stops after bronze has
+    the lines, ``load_silver`` and ``load_gold`` bring the other layers up to it.
+    """
+    typed = invoices.type_lines(raw)
+    clean = invoices.cleanse(typed)
+    append_table(typed, spark, cfg.table(cfg.bronze))
+    append_table(clean, spark, cfg.table(cfg.silver))
+    month = F.trunc("partition_date", "month")
+    months = [r[0] for r in clean.select(month).distinct().collect()]  # one row a month
+    gained = F.coalesce(month.isin([m for m in months if m]), F.lit(None in months))
+    overwrite_partitions(invoices.monthly_sales(spark.table(cfg.table(cfg.silver)).where(gained)), spark, cfg.table(cfg.gold))
+
+
+def monthly_state(spark: SparkSession, cfg: MedallionConfig) -> DataFrame:
+    """Each month's number of lines in silver next to its totals in gold; a month that one layer lacks has NULL there."""
+    silver = spark.table(cfg.table(cfg.silver)).groupBy("year", "month").agg(F.count("*").alias("silver_lines"))
+    gold = spark.table(cfg.table(cfg.gold)).withColumnsRenamed({"year": "y", "month": "m"})
+    return (silver.join(gold, F.col("year").eqNullSafe(F.col("y")) & F.col("month").eqNullSafe(F.col("m")), "full")
+            .select(F.coalesce("year", "y").alias("year"), F.coalesce("month", "m").alias("month"), "silver_lines",
+                    "total_quantity", "total_revenue", "num_orders"))
+
+
 def refresh_from_csv(spark: SparkSession, path: str, cfg: MedallionConfig) -> None:
     """Rebuild all layers from a CSV export with a header; what it lacks disappears from each."""
     load_bronze(spark, read_csv_in_blocks(spark, path, invoices.RAW_SCHEMA), cfg)
