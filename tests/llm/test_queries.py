@@ -20,11 +20,14 @@ from tests.llm.test_duplicates import classes
 from tests.llm.test_language import SYLLABLES, text_in
 from tests.llm.test_licenses import places
 from tests.llm.test_mixing import WORD, targets
+from tests.llm.test_packing import VOCABULARY
 from tests.llm.test_privacy import plain_spans
 from tests.llm.test_quality import GOOD, counts
 from tests.llm.test_search import expected
 from tidewater.llm import duplicates, language, licenses, mixing, packing, phrases, privacy, quality, ranking, repeats, scoring, search, sharding
 
+needs_tokenizer = pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="needs a tokenizer file")
+
 EMPTY = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "embeddings": "vec_id long, embedding array<float>",
@@ -128,10 +131,11 @@ def test_languages(spark, folder, texts):
     assert sum(right) >= 0.9 * len(right) > 0
 
 
+@needs_tokenizer
 def test_packed_documents(spark, folder, texts):
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer = Tokenizer.from_file(VOCABULARY)
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in packing.packed_documents(spark, folder).collect():
         pieces[r["doc_id"]].append(r)
@@ -175,9 +179,9 @@ def test_nearest_embeddings(spark, tmp_path):
 
 @pytest.mark.parametrize("query", [
     privacy.document_personal_data, sharding.document_shards, scoring.document_scores, quality.document_quality, duplicates.document_classes,
-    licenses.document_licenses, language.document_languages, packing.packed_documents, search.nearest_embeddings, mixing.source_mix,
+    licenses.document_licenses, language.document_languages, pytest.param(packing.packed_documents, marks=needs_tokenizer), search.nearest_embeddings, mixing.source_mix,
     repeats.document_repeats, ranking.documents_for_benchmark, phrases.document_phrases,
-], ids=lambda query: query.__name__)
+])
 def test_empty_tables(spark, tmp_path, query):
     for name, schema in EMPTY.items():
         spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
