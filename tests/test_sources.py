@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,17 @@ def test_one_csv_file_read_by_many_tasks(spark):
     assert got == normalise(files.read_csv_typed(spark, f"{root}/one", schema).collect()) == normalise(rows)
 
 
+def test_csv_lines_stay_where_they_are_read(spark, capsys):
+    """Only the lines of records with line breaks may be shuffled."""
+    root = fresh_dir(spark, "csv_unmoved")
+    spark.range(100).selectExpr("id", "'x' as a").write.option("header", True).csv(f"{root}/lines")
+    read = files.read_csv_in_blocks(spark, f"{root}/lines", "n long, a string")
+    read.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if "value#" in columns]
+    assert sorted(r[0] for r in read.collect()) == list(range(100))
+
+
 def test_csv_blocks_with_other_line_ends_and_odd_files(spark):
     root = fresh_dir(spark, "csv_lines")
     for name, text in {"crlf": 'n,a\r\n1,"x\r\ny"\r\n\r\n2,z\r\n', "header": '"n\nn",a\n3,x', "empty": "n,a\n", "open": 'n,a\n4,"x\n5,y\n'}.items():

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,24 +23,49 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, mul
     return spark.read.schema(schema).options(header=True, mode="PERMISSIVE", escape='"', multiLine=multi_line).csv(path)
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines of a file's blocks, in order, with their place among the odd lines of the block."""
+    last, count = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        file, block = batch.column("file"), batch.column("block")
+        first = np.ones(batch.num_rows, bool)
+        first[0] = (file[0], block[0]) != last
+        first[1:] = pc.or_(pc.not_equal(file[1:], file[:-1]), pc.not_equal(block[1:], block[:-1])).to_numpy(zero_copy_only=False)
+        odd = batch.column("odd").to_numpy()
+        sums = count + np.cumsum(odd, dtype=np.int64)
+        starts = np.flatnonzero(first)
+        # What earlier blocks of the task add to the sum of each line.
+        earlier = np.repeat([0, *(sums - odd)[starts]], np.diff([0, *starts, len(odd)]))
+        odd_lines = sums - earlier
+        last, count = (file[-1], block[-1]), int(odd_lines[-1])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(odd_lines), pa.array(first)], names=[*batch.schema.names, "odd_lines", "first"])
+
+
 def csv_records(lines: DataFrame) -> DataFrame:
     """The records of CSV files whose quoted fields may hold line breaks: ``file, record, is_header``.
 
-    Reads ``file, block, line, value``: the lines of each file in the order of
-    ``block`` and ``line``. Only a line with an odd number of quotes begins or ends
-    a record of several lines, so counting such lines tells records apart. They are
-    counted block by block and added up, and no task needs a whole file. A file
-    whose quotes don't pair up fails the read.
+    Reads ``file, block, line, value`` as a scan of text files gives them: each
+    block in one task, with its lines in order. Only a line with an odd number of
+    quotes begins or ends a record of several lines, so counting such lines tells
+    records apart. They are counted block by block and added up, and no task needs
+    a whole file. Only the lines of such records are shuffled; all others stay
+    where they are read. A file whose quotes don't pair up fails the read.
     """
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
     lines = lines.withColumn("odd", quotes % 2)
     in_file = Window.partitionBy("file").orderBy("block")
     blocks = (lines.groupBy("file", "block").agg(F.sum("odd").alias("odd_lines"))
-              .withColumn("before", F.sum("odd_lines").over(in_file) - F.col("odd_lines"))
-              .withColumn("paired", F.sum("odd_lines").over(Window.partitionBy("file")) % 2 == 0).drop("odd_lines"))
-    in_block = Window.partitionBy("file", "block").orderBy("line")
-    placed = (lines.join(blocks, ["file", "block"]).withColumn("odd_lines", F.col("before") + F.sum("odd").over(in_block))
-              .withColumn("is_header", (F.col("block") == 0) & (F.row_number().over(in_block) == 1)))
+              .select("file", "block", (F.sum("odd_lines").over(in_file) - F.col("odd_lines")).alias("before"),
+                      (F.sum("odd_lines").over(Window.partitionBy("file")) % 2 == 0).alias("paired")))
+    counted = lines.select("file", "block", "line", "value", "odd").mapInArrow(
+        _counted, "file string, block long, line long, value string, odd int, odd_lines long, first boolean")
+    # One row a block, so small at any size. A block that was not counted must not lose its lines.
+    moved = F.raise_error(F.concat(F.lit("blocks changed during the read of "), F.col("file"))).cast("long")
+    placed = (counted.join(F.broadcast(blocks), ["file", "block"], "left")
+              .withColumn("odd_lines", F.coalesce("before", moved) + F.col("odd_lines"))
+              .withColumn("is_header", (F.col("block") == 0) & F.col("first")))
     unpaired = F.raise_error(F.concat(F.lit("a quote is not closed in "), F.col("file"))).cast("string")
     placed = placed.withColumn("value", F.when(F.col("paired"), F.col("value")).otherwise(unpaired))
     whole = (F.col("odd") == 0) & (F.col("odd_lines") % 2 == 0)
