@@ -41,6 +41,24 @@ def test_spans_equal_plain_patterns(spark):
         assert [(s["kind"], s["start"], s["end"]) for s in r["spans"]] == plain_spans(texts[r["doc_id"]]), repr(texts[r["doc_id"]])[:80]
 
 
+def test_card_numbers_between_other_digits(spark):
+    rng = random.Random(6)
+    signs = ["4111111111111111", "4012 8888 8888 1881", "0", "7", " ", "-", "  ", ".", "x"]
+    texts = ["".join(rng.choice(signs) for _ in range(rng.randint(1, 6))) for _ in range(3000)]
+    rows = documents(spark, texts).select("doc_id", privacy.personal_data(F.col("text")).alias("spans")).collect()
+    assert {s["kind"] for r in rows for s in r["spans"]} == {"card"}
+    for r in rows:
+        assert [(s["kind"], s["start"], s["end"]) for s in r["spans"]] == plain_spans(texts[r["doc_id"]]), repr(texts[r["doc_id"]])
+
+
+def test_only_texts_with_the_sign_of_a_kind_are_searched_for_it(spark, monkeypatch):
+    monkeypatch.setitem(privacy.PATTERNS, "email", "mail")
+    monkeypatch.setitem(privacy.PATTERNS, "phone", "12345678")
+    docs = documents(spark, ["mail 12345678", "mail @ 12345678", "mail + 12345678", None, ""])
+    rows = docs.select("doc_id", privacy.personal_data(F.col("text"))["kind"].alias("kinds")).collect()
+    assert {r["doc_id"]: r["kinds"] for r in rows} == {0: [], 1: ["email"], 2: ["phone"], 3: [], 4: []}
+
+
 def test_terms_that_reveal_an_entity_go_too(spark):
     texts = [f"note{i} Agent Zorro{i % 2} calls jo{i % 2}@x.org about thing{i}" for i in range(12)] + [None, "", "an Agent calls about plain text"]
     docs = with_clashes(documents(spark, texts), "doc", "base", "terms", "of")

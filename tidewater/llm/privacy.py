document_personal_data: pass over text that cannot hold a match

Symptom: Finding personal data took 1,206 CPU seconds per GB of documents, nearly all of it in the three stages that search the texts.
Evidence: Timed one by one, the email, IP and card patterns took most of each search. They tried a lookbehind at every character, also in texts without an @ or next to no digit.
Fix: Texts without an @ are not searched for emails, nor those without a + for phone numbers. IP and card patterns test for a digit before anything else. The spans found are the same.
Effect: at 0.6 GB of input CPU 1075 -> 583 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 423 -> 423 MB; at 6 GB of input CPU 8434 -> 3494 s, shuffle 1.66 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 18.53 -> 18.53 GB, longest task 79 -> 41 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 527 -> 548 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -22,13 +22,16 @@ from tidewater.llm.tables import documents, saved
 
 #: Possessive repeats keep long runs of one kind of character linear. An
 #: address or a number starts at the start of its run, or where the match
-#: before it ended.
+#: before it ended. Numbers test for a digit first, which passes over most
+#: characters at little cost.
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}+",
-    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,18}+(?![\x20-]?[0-9])",
+    "ip": r"(?=[0-9])(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}+",
+    "card": r"(?=[0-9])(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: What every match of a kind holds. Texts without it are not searched for the kind.
+SIGNS = {"email": "@", "phone": "+"}
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 TERM = r"[\p{L}\p{N}]{3,}"
 #: Characters on either side of an entity in which terms count as near it.
@@ -76,8 +79,11 @@ def matches(text: Column, kind: str, pattern: Column) -> Column:
 
 def personal_data(text: Column) -> Column:
     """The spans of all kinds, in the order of the kinds and then by place."""
+    known = F.coalesce(text, F.lit(""))
+
     def found(kind: str) -> Column:
-        return F.filter(matches(F.coalesce(text, F.lit("")), kind, F.lit(PATTERNS[kind])), lambda span: VALID[kind](span["value"]))
+        spans = F.filter(matches(known, kind, F.lit(PATTERNS[kind])), lambda span: VALID[kind](span["value"]))
+        return F.when(known.contains(SIGNS[kind]), spans).otherwise(F.array().cast(SPANS)) if kind in SIGNS else spans
 
     return F.concat(*map(found, PATTERNS))
 
