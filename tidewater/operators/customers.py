customer_similar_names: deal out hashes of names, once

Symptom: Finding customers with similar names shuffled 177 MB and read back 202 MB for 330,000 records.
Evidence: Two exchanges of 72 MB each carried the same shortened forms of all names, as text beside the name and country, one for either side of a self-join. Every name then went through two more joins, also if nothing resembled it.
Fix: Forms and names travel as 64-bit hashes, in one exchange, and a window over each form lists the names that share it. Only those, and names held by several customers, are joined to the customers, where country and text are compared. Groups hold the different names one character away from a form, so they do not grow with the number of customers.
Effect: at 1 GB of input CPU 588 -> 414 s, shuffle 2.03 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 302 -> 172 MB; at 6 GB of input CPU 1972 -> 1240 s, shuffle 10.34 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 27 -> 33 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 620 -> 382 s, shuffle 2.03 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 302 -> 172 MB.

@@ -38,18 +38,22 @@ def similar_names(records: DataFrame) -> DataFrame:
     An edit inserts, removes or replaces one character. Names compare in lower
     case and without outer white space. Two such names become equal when each
     loses one character or none, so only names that share such a shortened form
-    are compared.
+    are compared. Each name has about as many forms as characters: names and
+    forms travel as hashes, and the texts are compared once candidates are known.
     """
     current = (records.groupBy("customer_id").agg(F.max_by(F.struct("full_name", "country"), F.struct("dw_insert_date", "record_id")).alias("r"))
                .select("customer_id", "r.country", F.regexp_replace(F.lower("r.full_name"), r"^\s+|\s+\z", "").alias("name"))
-               .where("name is not null and country is not null"))
-    names = current.select("country", "name").distinct()
+               .where("name is not null and country is not null").withColumn("name_key", F.xxhash64("country", "name")))
     shorter = F.transform(F.sequence(F.lit(1), F.length("name")), lambda i: F.concat(F.substr("name", F.lit(1), i - 1), F.substr("name", i + 1)))
-    forms = F.concat(F.array("name"), F.when(F.length("name") > 0, shorter).otherwise(F.array()))
-    indexed = names.select("country", "name", F.explode(F.array_distinct(forms)).alias("form"))
-    close = (indexed.join(indexed.withColumnRenamed("name", "other"), ["country", "form"]).where("name < other")
-             .select("country", "name", "other").distinct().where(F.levenshtein("name", "other") <= 1))
-    both = close.withColumn("edits", F.lit(1)).union(names.select("country", "name", F.col("name").alias("other"), F.lit(0)))
-    pairs = (both.join(current.withColumnRenamed("customer_id", "a"), ["country", "name"])
-             .join(current.withColumnsRenamed({"customer_id": "b", "name": "other"}), ["country", "other"]).where("edits = 1 or a < b"))
-    return pairs.select(F.least("a", "b").alias("customer_a"), F.greatest("a", "b").alias("customer_b"), "country", "edits")
+    forms = F.array_distinct(F.concat(F.array("name"), F.when(F.length("name") > 0, shorter).otherwise(F.array())))
+    indexed = (current.select("name_key", "country", "name").distinct().select("name_key", "country", F.explode(forms).alias("form"))
+               .select("name_key", F.xxhash64("country", "form").alias("form_key")))
+    sharing = indexed.select("name_key", F.collect_list("name_key").over(Window.partitionBy("form_key")).alias("others"))
+    close = sharing.select("name_key", F.explode("others").alias("other_key")).where("name_key < other_key").distinct()
+    repeated = current.groupBy("name_key").count().where("count > 1").select("name_key", F.col("name_key").alias("other_key"))
+    edits = F.when(F.col("a.country") == F.col("b.country"), F.when(F.col("a.name") == F.col("b.name"), 0).otherwise(F.levenshtein("a.name", "b.name")))
+    pairs = (close.union(repeated).alias("keys").join(current.alias("a"), F.expr("keys.name_key = a.name_key"))
+             .join(current.alias("b"), F.expr("keys.other_key = b.name_key")).withColumn("edits", edits)
+             .where("(keys.name_key < keys.other_key or a.customer_id < b.customer_id) and edits <= 1"))
+    return pairs.select(F.least("a.customer_id", "b.customer_id").alias("customer_a"),
+                        F.greatest("a.customer_id", "b.customer_id").alias("customer_b"), "a.country", "edits")
